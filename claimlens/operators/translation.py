@@ -3,9 +3,9 @@
 The memo is an append-only Parquet table keyed by review id. A review id is
 resolved once, by its first row in review order: a memo hit, an English
 locale (copied as is), or a miss that goes to the translator. Misses are
-translated in numbered batches; each batch is its own Spark job that appends
-its entries to the memo, so a run that stops part-way resumes with the ids
-that are not yet saved and a finished run translates nothing on the next go.
+translated in numbered batches; batches are appended to the memo as Spark
+jobs finish, so a run that stops part-way resumes with the ids that are not
+yet saved and a finished run translates nothing on the next go.
 
 The translator is any function from a pandas Series of texts to a Series of
 English texts. It runs inside `mapInPandas`, one Arrow batch at a time, on the
@@ -130,11 +130,17 @@ def translate_misses(
     memo_dir: str,
     batch_size: int = DEFAULT_BATCH,
     stop_after_batches: int | None = None,
+    batches_per_job: int | None = None,
 ) -> int:
-    """Translate every miss not yet in the memo, appending each batch of ids to `memo_dir`.
-
-    Returns the number of ids translated in this call. `stop_after_batches`
-    ends the run early, the way an interrupted job would.
+    """Translate every miss not yet in the memo, appending batches of ids to `memo_dir`.
+
+    Ids are numbered 0..N-1 and cut into batches of `batch_size`. A Spark job
+    translates `batches_per_job` consecutive batches in parallel tasks and
+    appends them in one commit (default: four batches per executor core),
+    so an interruption loses at most one job's batches and a rerun starts
+    from the first batch that is not saved. Returns the number of ids
+    translated in this call; `stop_after_batches` ends the run early, the
+    way an interrupted job would.
     """
     ship_package(spark)
     todo = lookup.filter(F.col("status") == MISS).join(
@@ -150,15 +156,18 @@ def translate_misses(
     n_batches = -(-n // batch_size)
     if stop_after_batches is not None:
         n_batches = min(n_batches, stop_after_batches)
+    per_job = batches_per_job or max(1, spark.sparkContext.defaultParallelism * 4)
     out_schema = "review_id string, title_en string, text_en string"
     done = 0
-    for b in range(n_batches):
-        batch = pending.filter(F.col("batch") == b).select("review_id", "title", "text")
-        translated = batch.mapInPandas(_translate_frame(translator), out_schema).withColumn(
+    for first in range(0, n_batches, per_job):
+        last = min(first + per_job, n_batches)
+        wave = pending.filter((F.col("batch") >= first) & (F.col("batch") < last))
+        wave = wave.repartition(last - first, "batch").select("review_id", "title", "text")
+        translated = wave.mapInPandas(_translate_frame(translator), out_schema).withColumn(
             "cached_at", F.current_timestamp()
         )
         translated.select(*MEMO_COLUMNS).write.mode("append").parquet(f"{memo_dir}/entries")
-        done += min(batch_size, n - b * batch_size)
+        done += min(last * batch_size, n) - first * batch_size
     return done
 
 

@@ -107,16 +107,22 @@ def flatten(elements: DataFrame) -> DataFrame:
 
     Defaults apply to absent keys: text fields become '', votes become 0. A
     vote key present with a null value stays NULL, which needs the key list of
-    the raw element, not just the parsed struct.
+    the raw element, not just the parsed struct. The element is parsed once
+    into a struct column; every field is then read from that column.
     """
-    r = F.from_json("review", REVIEW_SCHEMA)
-    keys = F.json_object_keys("review")
+    carried = [c for c in elements.columns if c != "review"]
+    parsed = elements.select(
+        *carried,
+        F.from_json("review", REVIEW_SCHEMA).alias("_r"),
+        F.json_object_keys("review").alias("_k"),
+    )
+    r = F.col("_r")
 
     def text(field: str) -> Column:
         return F.coalesce(r.getField(field), F.lit(""))
 
     def votes(field: str) -> Column:
-        return F.when(F.array_contains(keys, field), r.getField(field)).otherwise(F.lit(0))
+        return F.when(F.array_contains(F.col("_k"), field), r.getField(field)).otherwise(F.lit(0))
 
     def scrub(field: str) -> Column:
         return F.translate(text(field), "\r\n", "  ")
@@ -146,19 +152,28 @@ def flatten(elements: DataFrame) -> DataFrame:
         cols[col] = last_entry("secondaryRating", label, None)
     for col, label in CONTEXT_LABELS.items():
         cols[col] = last_entry("context", label, "")
-    carried = [c for c in elements.columns if c not in ("review",) and c not in cols]
-    return elements.select(*carried, *[v.alias(k) for k, v in cols.items()])
+    keep = [c for c in carried if c not in cols]
+    return parsed.select(*keep, *[v.alias(k) for k, v in cols.items()])
+
 
+def reviews_for_products(
+    worklist: DataFrame, review_pages: DataFrame, limit: int = PAGE_LIMIT, pages: DataFrame | None = None
+) -> DataFrame:
+    """Review elements of the assembled pages of worklist products, stamped with the product position.
 
-def reviews_for_products(worklist: DataFrame, review_pages: DataFrame, limit: int = PAGE_LIMIT) -> DataFrame:
-    """Review elements of the assembled pages of worklist products, stamped with the product position."""
+    `pages` may be given as an already reduced `landed_pages` table (for
+    instance a stored one) so the responses are not parsed again.
+    """
     wl = worklist.select(F.col("model_code").alias("queried_product_id"), F.col("pos").alias("pos_product"))
-    return review_elements(assemble_pages(landed_pages(review_pages), limit, products=wl))
+    pages = landed_pages(review_pages) if pages is None else pages
+    return review_elements(assemble_pages(pages, limit, products=wl))
 
 
-def extract_reviews(worklist: DataFrame, review_pages: DataFrame, limit: int = PAGE_LIMIT) -> DataFrame:
+def extract_reviews(
+    worklist: DataFrame, review_pages: DataFrame | None, limit: int = PAGE_LIMIT, pages: DataFrame | None = None
+) -> DataFrame:
     """Raw review table with order columns: every review of every worklist product."""
-    return flatten(reviews_for_products(worklist, review_pages, limit)).select(
+    return flatten(reviews_for_products(worklist, review_pages, limit, pages)).select(
         *RAW_REVIEW_COLUMNS, *ORDER_COLUMNS
     )
 

@@ -136,7 +136,7 @@ def translate_misses(
 
     Ids are numbered 0..N-1 and cut into batches of `batch_size`. A Spark job
     translates `batches_per_job` consecutive batches in parallel tasks and
-    appends them in one commit (default: four batches per executor core),
+    appends them in one commit (default: sixteen batches per executor core),
     so an interruption loses at most one job's batches and a rerun starts
     from the first batch that is not saved. Returns the number of ids
     translated in this call; `stop_after_batches` ends the run early, the
@@ -156,13 +156,14 @@ def translate_misses(
     n_batches = -(-n // batch_size)
     if stop_after_batches is not None:
         n_batches = min(n_batches, stop_after_batches)
-    per_job = batches_per_job or max(1, spark.sparkContext.defaultParallelism * 4)
+    per_job = batches_per_job or max(1, spark.sparkContext.defaultParallelism * 16)
     out_schema = "review_id string, title_en string, text_en string"
     done = 0
     for first in range(0, n_batches, per_job):
         last = min(first + per_job, n_batches)
-        wave = pending.filter((F.col("batch") >= first) & (F.col("batch") < last))
-        wave = wave.repartition(last - first, "batch").select("review_id", "title", "text")
+        wave = pending.filter((F.col("batch") >= first) & (F.col("batch") < last)).select(
+            "review_id", "title", "text"
+        )
         translated = wave.mapInPandas(_translate_frame(translator), out_schema).withColumn(
             "cached_at", F.current_timestamp()
         )

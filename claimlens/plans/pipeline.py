@@ -9,6 +9,7 @@ never in file order.
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,7 +95,9 @@ def reviews_in_catalog(landed: Landed) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _write(df: DataFrame, path: str) -> DataFrame:
+    start = time.perf_counter()
     df.write.mode("overwrite").parquet(path)
+    log.info("wrote %s in %.1fs", path.rsplit("/", 1)[-1], time.perf_counter() - start)
     return df.sparkSession.read.parquet(path)
 
 
@@ -117,7 +120,8 @@ def run_etl(
     products = _write(raw_products(landed), out.path("raw_products"))
     log.info("extracted products: %d", products.count())
 
-    reviews = raw_reviews(landed, products)
+    pages = _write(R.landed_pages(landed.table("review_pages")), out.path("review_pages_latest"))
+    reviews = R.extract_reviews(P.review_worklist(products), None, pages=pages)
     reviews.write.mode("overwrite").parquet(out.path("_raw_reviews_new"))
     fresh = spark.read.parquet(out.path("_raw_reviews_new"))
     if fresh.limit(1).count() > 0:
@@ -138,9 +142,11 @@ def run_etl(
 
     in_catalog = S.reviews_in_catalog(reviews, staged)
     derived = S.derive_review_columns(in_catalog, labels)
+    start = time.perf_counter()
     translated, n_new = T.translate_reviews(
         spark, derived, landed.table("translation_cache"), out.memo_dir, translator, batch_size
     )
+    log.info("translation step in %.1fs", time.perf_counter() - start)
     stg_reviews = translated.select(*R.RAW_REVIEW_COLUMNS, *STAGED_REVIEW_APPENDED, "route", *R.ORDER_COLUMNS)
     stg_reviews = _write(stg_reviews, out.path("stg_reviews"))
     if stg_reviews.limit(1).count() == 0:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions import html as H
+from claimlens.operators.ordering import exclusive_offsets
 
 DEFAULT_HOST = "https://shop.lavatech-demo.test"
 DEFAULT_CATEGORY_PATH = "/it/it/catalogo/lavastoviglie/"
@@ -38,8 +39,9 @@ def sitemap_matches(
     """Every product URL match, with its global rank by (sitemap_seq, offset in body).
 
     The rank is gap-free across documents: each document's match count is
-    summed over earlier documents on a one-row-per-document projection, so the
-    only global ordering is over document numbers, never over URLs.
+    summed over earlier documents on a one-row-per-document projection, in
+    bounded windows (`exclusive_offsets`), so no task orders all documents
+    and no ordering ever runs over URLs.
     """
     pat = sitemap_pattern(host, category_path)
     docs = sitemaps.select(
@@ -48,11 +50,7 @@ def sitemap_matches(
         F.regexp_extract_all("body", F.lit(pat), 2).alias("codes"),
     )
     counts = docs.select("sitemap_seq", F.size("paths").alias("n"))
-    offsets = counts.select(
-        "sitemap_seq",
-        (F.sum("n").over(Window.orderBy("sitemap_seq").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("base"),
-    ).fillna(0, ["base"])
+    offsets = exclusive_offsets(counts, "sitemap_seq", None, "n", out="base")
     return (
         docs.join(offsets, "sitemap_seq")
         .select("sitemap_seq", "base", F.posexplode(F.arrays_zip("paths", "codes")).alias("i", "m"))

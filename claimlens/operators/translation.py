@@ -29,7 +29,7 @@ Translator = Callable[[pd.Series], pd.Series]
 MEMO_COLUMNS = ["review_id", "title_en", "text_en", "cached_at"]
 MEMO_SCHEMA = "review_id string, title_en string, text_en string, cached_at timestamp"
 DEFAULT_BATCH = 50
-INDEX_BUCKETS = 64
+INDEX_BUCKETS = 4096
 
 HIT, BYPASS, MISS = "hit", "bypass", "miss"
 

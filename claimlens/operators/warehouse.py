@@ -1,10 +1,10 @@
 """Product dimension and review fact.
 
 Review rows carry their order as columns (product position, page, position in
-page). The gap-free surrogate key is computed from page-level counts: a
-per-product running total over pages, a running total over products, then a
-row number inside each page (at most one page of reviews per window
-partition). No window ever holds all fact rows.
+page). The gap-free surrogate key is computed from page-level counts: each
+page's offset comes from bounded running totals (see `ordering`), then a row
+number inside each page (at most one page of reviews per window partition).
+No window holds all fact rows, all pages, or all products.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.text import blank_to_null
+from claimlens.operators.ordering import exclusive_offsets
 from claimlens.operators.reviews import ORDER_COLUMNS
 
 DIM_BASE = ["product_id", "serie", "install_type", "energy_class", "avg_rating", "review_count", "is_discontinued"]
@@ -61,31 +62,19 @@ def product_dim(staged_products: DataFrame, order: str = "pos") -> DataFrame:
 
 
 def surrogate_key(reviews: DataFrame, key: str = "review_key") -> DataFrame:
-    """Prepend `review_key` = 1..N in (pos_product, page_no, pos) order, gap-free."""
+    """Prepend `review_key` = 1..N in (pos_product, page_no, pos) order, gap-free.
+
+    Reviews are counted per page; each page's offset is the number of reviews
+    on all earlier pages, found by `exclusive_offsets` in bounded windows. A
+    review's key is its page offset plus its rank within the page.
+    """
     pages = reviews.groupBy("pos_product", "page_no").agg(F.count(F.lit(1)).alias("_n"))
-    per_product = pages.groupBy("pos_product").agg(F.sum("_n").alias("_pn"))
-    product_base = per_product.select(
-        "pos_product",
-        F.coalesce(
-            F.sum("_pn").over(Window.orderBy("pos_product").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_pbase"),
-    )
-    page_base = pages.select(
-        "pos_product", "page_no",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy("pos_product").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_gbase"),
-    ).join(product_base, "pos_product").select(
-        "pos_product", "page_no", (F.col("_pbase") + F.col("_gbase")).alias("_base")
-    )
+    page_base = exclusive_offsets(pages, "pos_product", "page_no", "_n", out="_base")
     in_page = F.row_number().over(Window.partitionBy("pos_product", "page_no").orderBy("pos"))
     keyed = reviews.join(page_base, ["pos_product", "page_no"]).withColumn(
         key, (F.col("_base") + in_page).cast("long")
     )
-    return keyed.select(key, *[c for c in reviews.columns]).drop("_base")
+    return keyed.select(key, *[c for c in reviews.columns])
 
 
 def review_fact(staged_reviews: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ class EtlTables:
 
 def default_output(spark: SparkSession, base: str) -> EtlTables:
     """Output folder for a landed folder: `<work dir>/claimlens/<input fingerprint>`."""
-    return EtlTables(f"{work_dir(spark)}/claimlens/{input_fingerprint(base)}")
+    return EtlTables(f"{work_dir(spark)}/claimlens/{input_fingerprint(spark, base)}")
 
 
 # ---------------------------------------------------------------------------

@@ -474,21 +474,28 @@ def _csv_path(spark, base):
 
 
 def csv_sink(spark: SparkSession, base: str) -> DataFrame:
-    """Write the raw product table as headered CSV, then return the file as read back."""
-    raw = _read(spark, base, "raw_products").orderBy("pos").coalesce(1)
+    """Write the raw product table as headered CSV in sitemap order, then return it as read back.
+
+    The table is range-partitioned by position, so every task writes one
+    sorted part and the part names follow the order; no single task writes
+    the whole file.
+    """
+    raw = _read(spark, base, "raw_products").orderBy("pos")
     CSV.csv_sink(raw, _csv_path(spark, base), P.PRODUCT_COLUMNS)
-    return CSV.csv_scan_strings(spark, _csv_path(spark, base)).drop("_file", "_row")
+    return CSV.csv_scan_strings(spark, _csv_path(spark, base)).orderBy("_file", "_row").drop("_file", "_row")
 
 
 def csv_scan_strings(spark: SparkSession, base: str) -> DataFrame:
     csv_sink(spark, base)
-    return CSV.csv_scan_strings(spark, _csv_path(spark, base))
+    return CSV.csv_scan_strings(spark, _csv_path(spark, base)).orderBy("_file", "_row")
 
 
 def csv_scan_typed(spark: SparkSession, base: str) -> DataFrame:
     raw = _read(spark, base, "raw_products")
     csv_sink(spark, base)
-    return CSV.csv_scan_typed(spark, _csv_path(spark, base), raw.select(*P.PRODUCT_COLUMNS).schema)
+    return CSV.csv_scan_typed(spark, _csv_path(spark, base), raw.select(*P.PRODUCT_COLUMNS).schema).orderBy(
+        "_file", "_row"
+    )
 
 
 def warehouse_scan_sql(spark: SparkSession, base: str) -> DataFrame:

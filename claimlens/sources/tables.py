@@ -10,7 +10,6 @@ machine-local folder.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,15 +35,24 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def input_fingerprint(base: str) -> str:
-    """A short digest of a landed folder's path and file sizes and times, naming its derived tables."""
-    h = hashlib.sha1(os.path.abspath(base).encode())
+def input_fingerprint(spark: SparkSession, base: str) -> str:
+    """A short digest of a landed folder's path and its tables' sizes and times, naming derived tables.
+
+    Sizes and times come from the Hadoop file system of the path, so the same
+    code works for local folders and cluster storage alike.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(conf)
+    h = hashlib.sha1(str(fs.makeQualified(root).toString()).encode())
     for name in LANDED_TABLES:
-        p = os.path.join(base, f"{name}.parquet")
-        try:
-            st = os.stat(p)
-            h.update(f"{name}:{st.st_size}:{int(st.st_mtime)}".encode())
-        except OSError:
+        p = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}.parquet")
+        if fs.exists(p):
+            size = fs.getContentSummary(p).getLength()
+            mtime = fs.getFileStatus(p).getModificationTime()
+            h.update(f"{name}:{size}:{mtime}".encode())
+        else:
             h.update(f"{name}:absent".encode())
     return h.hexdigest()[:16]
 

@@ -61,8 +61,12 @@ def exclusive_offsets(
     block_base = blocks.select(
         "_g", major, "_b", _exclusive_sum("_bn", Window.partitionBy("_g").orderBy(major, "_b")).alias("_bbase")
     )
-    row_order = Window.partitionBy(major, "_b").orderBy(minor) if minor else Window.partitionBy(major, "_b").orderBy(major)
-    row_base = rows.select(*keys, "_g", "_b", _exclusive_sum("_v", row_order).alias("_rbase"))
+    if not minor:
+        # One row per major key: blocks are rows, and the input is read only for them.
+        return block_base.join(group_base, "_g").select(major, (F.col("_gbase") + F.col("_bbase")).alias(out))
+    row_base = rows.select(
+        *keys, "_g", "_b", _exclusive_sum("_v", Window.partitionBy(major, "_b").orderBy(minor)).alias("_rbase")
+    )
     return (
         row_base.join(block_base, ["_g", major, "_b"])
         .join(group_base, "_g")

@@ -53,12 +53,20 @@ def response_reviews(body: Column) -> Column:
 
 
 def landed_pages(review_pages: DataFrame) -> DataFrame:
-    """One fetch per (product, page): the latest; copies count once. Adds `n_reviews`."""
-    parsed = review_pages.select(
-        "queried_product_id", "page_no", "fetched_at", response_reviews(F.col("body")).alias("reviews")
+    """One fetch per (product, page): the latest; copies count once. Adds `n_reviews`.
+
+    Responses are hash-partitioned by (product, page) before they are parsed,
+    so parsing runs in as many tasks as there are shuffle partitions however
+    few files the responses landed in, and the per-page reduction that
+    follows reuses that partitioning (one exchange in all). The page number
+    is part of the key, so a product with very many pages is spread too.
+    """
+    keys = ["queried_product_id", "page_no"]
+    parsed = review_pages.repartition(*keys).select(
+        *keys, "fetched_at", response_reviews(F.col("body")).alias("reviews")
     )
     return (
-        parsed.groupBy("queried_product_id", "page_no")
+        parsed.groupBy(*keys)
         .agg(F.max_by("reviews", "fetched_at").alias("reviews"))
         .withColumn("n_reviews", F.when(F.col("reviews").isNull(), 0).otherwise(F.size("reviews")).cast("int"))
     )
@@ -185,3 +193,34 @@ def distinct_reviews(raw: DataFrame) -> DataFrame:
         F.min_by(F.struct(*[c for c in raw.columns if c != "review_id"]), F.struct(*ORDER_COLUMNS)).alias("r")
     ).select("review_id", "r.*")
     return first.select(*raw.columns).unionByName(raw.filter(F.col("review_id").isNull()))
+
+
+def collection_gaps(worklist: DataFrame, pages: DataFrame, limit: int = PAGE_LIMIT) -> DataFrame:
+    """Per worklist product: how completely its reviews were collected.
+
+    `pages` is a `landed_pages` table. For each product whose page badge
+    promises reviews: pages landed, pages kept (0 through the first short
+    page), the short page that ended paging (NULL when paging never ended,
+    i.e. later pages are still missing), reviews kept, and the gap between
+    the badge count and the reviews kept. All per-product figures come from
+    aggregates, so a product with very many pages is reduced in parallel.
+    """
+    landed = pages.groupBy("queried_product_id").agg(F.count(F.lit(1)).alias("pages_landed"))
+    kept = assemble_pages(pages, limit).groupBy("queried_product_id").agg(
+        F.count(F.lit(1)).alias("pages_kept"), F.sum("n_reviews").cast("long").alias("reviews_kept")
+    )
+    stops = page_stops(pages, limit).withColumnRenamed("stop", "last_page")
+    per_product = landed.join(kept, "queried_product_id", "left").join(stops, "queried_product_id", "left")
+    wl = worklist.select(F.col("model_code").alias("queried_product_id"), "review_count", "pos")
+    joined = wl.join(per_product, "queried_product_id", "left")
+    return joined.select(
+        F.col("queried_product_id").alias("model_code"),
+        F.col("review_count").cast("long").alias("badge_count"),
+        F.coalesce("pages_landed", F.lit(0)).cast("long").alias("pages_landed"),
+        F.coalesce("pages_kept", F.lit(0)).cast("long").alias("pages_kept"),
+        F.col("last_page").cast("int").alias("last_page"),
+        F.coalesce("reviews_kept", F.lit(0)).cast("long").alias("reviews_kept"),
+        (F.col("review_count") - F.coalesce("reviews_kept", F.lit(0))).cast("long").alias("gap"),
+        F.col("last_page").isNotNull().alias("complete"),
+        "pos",
+    )

@@ -30,6 +30,7 @@ MEMO_COLUMNS = ["review_id", "title_en", "text_en", "cached_at"]
 MEMO_SCHEMA = "review_id string, title_en string, text_en string, cached_at timestamp"
 DEFAULT_BATCH = 50
 INDEX_BUCKETS = 4096
+WAVE_BATCHES_PER_CORE = 64
 
 HIT, BYPASS, MISS = "hit", "bypass", "miss"
 
@@ -136,7 +137,7 @@ def translate_misses(
 
     Ids are numbered 0..N-1 and cut into batches of `batch_size`. A Spark job
     translates `batches_per_job` consecutive batches in parallel tasks and
-    appends them in one commit (default: sixteen batches per executor core),
+    appends them in one commit (default: sixty-four batches per executor core),
     so an interruption loses at most one job's batches and a rerun starts
     from the first batch that is not saved. Returns the number of ids
     translated in this call; `stop_after_batches` ends the run early, the
@@ -156,7 +157,7 @@ def translate_misses(
     n_batches = -(-n // batch_size)
     if stop_after_batches is not None:
         n_batches = min(n_batches, stop_after_batches)
-    per_job = batches_per_job or max(1, spark.sparkContext.defaultParallelism * 16)
+    per_job = batches_per_job or max(1, spark.sparkContext.defaultParallelism * WAVE_BATCHES_PER_CORE)
     out_schema = "review_id string, title_en string, text_en string"
     done = 0
     for first in range(0, n_batches, per_job):
@@ -218,3 +219,20 @@ def translate_reviews(
     n = translate_misses(spark, lookup, saved, translator, memo_dir, batch_size)
     memo = translation_memo(base_memo, read_saved_entries(spark, memo_dir))
     return resolve_translations(reviews, lookup, memo), n
+
+
+def route_summary(staged_reviews: DataFrame) -> DataFrame:
+    """Per review language: staged rows and how their English text was obtained.
+
+    `from_memo` rows reuse an earlier translation, `english_original` rows were
+    written in English, `translated` rows went to the translator in the run that
+    staged them.
+    One global grouping by language, partial per partition.
+    """
+    route = F.col("route")
+    return staged_reviews.groupBy("language").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count_if(route == HIT).alias("from_memo"),
+        F.count_if(route == BYPASS).alias("english_original"),
+        F.count_if(route == MISS).alias("translated"),
+    )

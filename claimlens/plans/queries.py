@@ -213,6 +213,13 @@ def distinct_reviews(spark: SparkSession, base: str) -> DataFrame:
     return R.distinct_reviews(raw).orderBy(*R.ORDER_COLUMNS).select(*R.RAW_REVIEW_COLUMNS)
 
 
+def review_collection_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Per reviewed product: pages landed and kept, the page that ended paging, and reviews missing."""
+    return R.collection_gaps(
+        P.review_worklist(_read(spark, base, "raw_products")), _read(spark, base, "review_pages_latest")
+    ).orderBy("pos").drop("pos")
+
+
 # ---------------------------------------------------------------------------
 # Product staging
 # ---------------------------------------------------------------------------
@@ -309,6 +316,11 @@ def translation_resume(spark: SparkSession, base: str) -> DataFrame:
     return T.translation_memo(base_memo, T.read_saved_entries(spark, memo_dir))
 
 
+def translation_routes(spark: SparkSession, base: str) -> DataFrame:
+    """Per review language: staged reviews taken from the memo, kept as English, or translated."""
+    return T.route_summary(_read(spark, base, "stg_reviews")).orderBy(F.col("n_reviews").desc(), "language")
+
+
 def stage_reviews(spark: SparkSession, base: str) -> DataFrame:
     return (
         _read(spark, base, "stg_reviews")

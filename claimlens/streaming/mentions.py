@@ -81,13 +81,20 @@ def start_mention_stream(
     )
 
 
-def mention_counts_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Stream the review fact through the mention counter and return the report it holds."""
+FILES_PER_TRIGGER = 8
+
+
+def mention_counts_stream(spark: SparkSession, base: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Stream the review fact through the mention counter and return the report it holds.
+
+    Fact files are taken `files_per_trigger` at a time; each micro-batch adds
+    its counts to the checkpointed totals.
+    """
     out = PL.ensure_etl(spark, base)
     rules = PL.Landed(spark, base).rules()
     fact_path = out.path("review_fact")
     fact_schema = spark.read.parquet(fact_path).schema
-    stream = spark.readStream.schema(fact_schema).option("maxFilesPerTrigger", 1).parquet(fact_path)
+    stream = spark.readStream.schema(fact_schema).option("maxFilesPerTrigger", files_per_trigger).parquet(fact_path)
     dim = spark.read.parquet(out.path("product_dim"))
     q = start_mention_stream(stream, dim, rules, out.path("stream/mention_state"), out.path("stream/mentions"))
     q.awaitTermination()

@@ -101,6 +101,17 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _any_review(pages: DataFrame, worklist: DataFrame) -> bool:
+    """Whether extraction yields a review: some kept page of a worklist product holds one.
+
+    Decided on the stored page table's keys and counts alone (the review
+    arrays are not read), so the review table is written once, in place.
+    """
+    wl = worklist.select(F.col("model_code").alias("queried_product_id"))
+    kept = R.assemble_pages(pages.select("queried_product_id", "page_no", "n_reviews"), products=wl)
+    return kept.filter(F.col("n_reviews") > 0).limit(1).count() > 0
+
+
 def run_etl(
     spark: SparkSession,
     base: str,
@@ -121,16 +132,13 @@ def run_etl(
     log.info("extracted products: %d", products.count())
 
     pages = _write(R.landed_pages(landed.table("review_pages")), out.path("review_pages_latest"))
-    reviews = R.extract_reviews(P.review_worklist(products), None, pages=pages)
-    reviews.write.mode("overwrite").parquet(out.path("_raw_reviews_new"))
-    fresh = spark.read.parquet(out.path("_raw_reviews_new"))
-    if fresh.limit(1).count() > 0:
-        reviews = _write(fresh, out.path("raw_reviews"))
-    elif table_exists(spark, out.path("raw_reviews")):
+    worklist = P.review_worklist(products)
+    reviews = R.extract_reviews(worklist, None, pages=pages)
+    if _any_review(pages, worklist) or not table_exists(spark, out.path("raw_reviews")):
+        reviews = _write(reviews, out.path("raw_reviews"))
+    else:
         log.warning("no review extracted; keeping the previous raw review table")
         reviews = spark.read.parquet(out.path("raw_reviews"))
-    else:
-        reviews = _write(fresh, out.path("raw_reviews"))
 
     staged = S.stage_products(products, rules)
     staged = _write(staged, out.path("stg_products"))

@@ -196,11 +196,14 @@ def resolve_translations(reviews: DataFrame, lookup: DataFrame, memo: DataFrame)
         F.when(F.col("status") == BYPASS, F.col("title")).otherwise(F.col("m_title")).alias("title_en"),
         F.when(F.col("status") == BYPASS, F.col("text")).otherwise(F.col("m_text")).alias("text_en"),
     )
-    return (
-        reviews.withColumn("_rid", review_key_id("review_id"))
-        .join(per_id.withColumnRenamed("review_id", "_rid"), "_rid", "left")
-        .drop("_rid")
-    )
+    keyed = reviews.withColumn("_rid", review_key_id("review_id"))
+    per_id = per_id.withColumnRenamed("review_id", "_rid")
+    blank = F.col("_rid") == ""
+    # Reviews without an id all share the blank entry: a hot key that a hash join would send to
+    # one task. Its side has at most one row (per_id has one row per id), so it is broadcast.
+    with_id = keyed.filter(~blank).join(per_id.filter(~blank), "_rid", "left")
+    without_id = keyed.filter(blank).join(F.broadcast(per_id.filter(blank)), "_rid", "left")
+    return with_id.unionByName(without_id).drop("_rid")
 
 
 def translate_reviews(

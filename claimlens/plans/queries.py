@@ -417,6 +417,13 @@ def rating_report_distinct_reviews(spark: SparkSession, base: str) -> DataFrame:
     return ST.format_report(_summary(spark, base, distinct=True)).select(*ST.REPORT_COLUMNS)
 
 
+def rating_report_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """The claim rating report per reviewer country: does a feature's rating gap hold in every market?"""
+    return ST.claim_rating_report(_fact(spark, base), _dim(spark, base), by=["country"]).orderBy(
+        "claim", F.col("country").asc_nulls_last(), "rating"
+    )
+
+
 def top_deltas(spark: SparkSession, base: str) -> DataFrame:
     return ST.top_deltas(claim_rating_report(spark, base)).orderBy("list", "rank")
 

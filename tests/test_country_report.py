@@ -1,0 +1,36 @@
+"""The per-country rating report equals the plain report run on each country's reviews alone."""
+
+import random
+
+from pyspark.sql import functions as F
+
+from claimlens.operators import stats as ST
+
+FACT_SCHEMA = (
+    "review_key long, product_id string, country string, rating int, rating_programs int, "
+    "rating_loading int, rating_washing int, rating_noise int"
+)
+
+
+def test_split_by_country_equals_report_per_country(spark):
+    rng = random.Random(11)
+    countries = ["IT", "DE", None]
+    products = [f"P{i}" for i in range(6)]
+    fact_rows = []
+    for k in range(1, 400):
+        vals = [rng.choice([1, 2, 3, 4, 5, None]) for _ in range(5)]
+        fact_rows.append((k, rng.choice(products + ["ORPHAN"]), rng.choice(countries), *vals))
+    fact = spark.createDataFrame(fact_rows, FACT_SCHEMA)
+    dim = spark.createDataFrame(
+        [(p, rng.choice([True, False, None]), rng.choice([True, False])) for p in products],
+        "product_id string, has_quick_start boolean, has_turbo_dry boolean",
+    )
+    split = {
+        (r["country"], r["claim"], r["rating"]): r.asDict()
+        for r in ST.claim_rating_report(fact, dim, by=["country"]).collect()
+    }
+    for c in countries:
+        part = fact.filter(F.col("country").isNull() if c is None else F.col("country") == c)
+        plain = {(r["claim"], r["rating"]): r.asDict() for r in ST.claim_rating_report(part, dim).collect()}
+        mine = {k[1:]: {kk: vv for kk, vv in v.items() if kk != "country"} for k, v in split.items() if k[0] == c}
+        assert mine == plain

@@ -147,22 +147,25 @@ def translate_misses(
     todo = lookup.filter(F.col("status") == MISS).join(
         saved_memo.select("review_id"), "review_id", "left_anti"
     )
-    numbered = gap_free_index(todo.select("review_id", "title", "text"), "review_id").withColumn(
-        "batch", F.floor(F.col("_index") / batch_size).cast("long")
+    per_job = batches_per_job or max(1, spark.sparkContext.defaultParallelism * WAVE_BATCHES_PER_CORE)
+    numbered = (
+        gap_free_index(todo.select("review_id", "title", "text"), "review_id")
+        .withColumn("batch", F.floor(F.col("_index") / batch_size).cast("long"))
+        .withColumn("wave", F.floor(F.col("batch") / per_job).cast("long"))
     )
+    # Pending misses are stored by wave, so each job reads its own folder, not the whole list.
     plan_path = f"{memo_dir}/_pending/{uuid.uuid4().hex}"
-    numbered.write.mode("overwrite").parquet(plan_path)
-    pending = spark.read.parquet(plan_path)
+    numbered.write.mode("overwrite").partitionBy("wave").parquet(plan_path)
+    pending = spark.read.schema(numbered.schema).parquet(plan_path)
     n = pending.count()
     n_batches = -(-n // batch_size)
     if stop_after_batches is not None:
         n_batches = min(n_batches, stop_after_batches)
-    per_job = batches_per_job or max(1, spark.sparkContext.defaultParallelism * WAVE_BATCHES_PER_CORE)
     out_schema = "review_id string, title_en string, text_en string"
     done = 0
     for first in range(0, n_batches, per_job):
         last = min(first + per_job, n_batches)
-        wave = pending.filter((F.col("batch") >= first) & (F.col("batch") < last)).select(
+        wave = pending.filter((F.col("wave") == first // per_job) & (F.col("batch") < last)).select(
             "review_id", "title", "text"
         )
         translated = wave.mapInPandas(_translate_frame(translator), out_schema).withColumn(

@@ -40,6 +40,26 @@ def keep_original(texts: pd.Series) -> pd.Series:
     return texts.astype(object)
 
 
+def paced(translator: Translator, seconds_per_text: float) -> Translator:
+    """A translator that takes at least `seconds_per_text` per text it is given.
+
+    Each task calls the service one Arrow batch at a time, so with at most
+    `max_tasks` tasks per wave (see `translate_misses`) the calls across the
+    cluster stay under `max_tasks / seconds_per_text` texts a second.
+    """
+    import time
+
+    def run(texts: pd.Series) -> pd.Series:
+        start = time.monotonic()
+        out = translator(texts)
+        wait = len(texts) * seconds_per_text - (time.monotonic() - start)
+        if wait > 0:
+            time.sleep(wait)
+        return out
+
+    return run
+
+
 def review_key_id(review_id) -> F.Column:
     """Memo key of a review: its id, '' when it has none (all id-less reviews share one entry)."""
     return F.coalesce(F.col(review_id) if isinstance(review_id, str) else review_id, F.lit(""))
@@ -132,6 +152,7 @@ def translate_misses(
     batch_size: int = DEFAULT_BATCH,
     stop_after_batches: int | None = None,
     batches_per_job: int | None = None,
+    max_tasks: int | None = None,
 ) -> int:
     """Translate every miss not yet in the memo, appending batches of ids to `memo_dir`.
 
@@ -141,7 +162,9 @@ def translate_misses(
     so an interruption loses at most one job's batches and a rerun starts
     from the first batch that is not saved. Returns the number of ids
     translated in this call; `stop_after_batches` ends the run early, the
-    way an interrupted job would.
+    way an interrupted job would. `max_tasks` caps how many tasks of a wave
+    call the translator at once (a rate-limited service), merging the wave's
+    file splits without a shuffle.
     """
     ship_package(spark)
     todo = lookup.filter(F.col("status") == MISS).join(
@@ -168,6 +191,8 @@ def translate_misses(
         wave = pending.filter((F.col("wave") == first // per_job) & (F.col("batch") < last)).select(
             "review_id", "title", "text"
         )
+        if max_tasks:
+            wave = wave.coalesce(max_tasks)
         translated = wave.mapInPandas(_translate_frame(translator), out_schema).withColumn(
             "cached_at", F.current_timestamp()
         )
@@ -216,13 +241,14 @@ def translate_reviews(
     memo_dir: str,
     translator: Translator = keep_original,
     batch_size: int = DEFAULT_BATCH,
+    max_tasks: int | None = None,
 ) -> tuple[DataFrame, int]:
     """Append `route`, `title_en` and `text_en` to review rows; returns (rows, ids translated now)."""
     saved = translation_memo(base_memo, read_saved_entries(spark, memo_dir))
     lookup_path = f"{memo_dir}/_lookup/{uuid.uuid4().hex}"
     cache_lookup(reviews, saved).write.mode("overwrite").parquet(lookup_path)
     lookup = spark.read.parquet(lookup_path)
-    n = translate_misses(spark, lookup, saved, translator, memo_dir, batch_size)
+    n = translate_misses(spark, lookup, saved, translator, memo_dir, batch_size, max_tasks=max_tasks)
     memo = translation_memo(base_memo, read_saved_entries(spark, memo_dir))
     return resolve_translations(reviews, lookup, memo), n
 

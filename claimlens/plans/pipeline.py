@@ -118,6 +118,7 @@ def run_etl(
     out: EtlTables | None = None,
     translator: T.Translator = T.keep_original,
     batch_size: int = T.DEFAULT_BATCH,
+    max_translate_tasks: int | None = None,
 ) -> EtlTables:
     """Run extract, stage and load; write every stage's table under `out`.
 
@@ -152,7 +153,8 @@ def run_etl(
     derived = S.derive_review_columns(in_catalog, labels)
     start = time.perf_counter()
     translated, n_new = T.translate_reviews(
-        spark, derived, landed.table("translation_cache"), out.memo_dir, translator, batch_size
+        spark, derived, landed.table("translation_cache"), out.memo_dir, translator, batch_size,
+        max_tasks=max_translate_tasks,
     )
     log.info("translation step in %.1fs", time.perf_counter() - start)
     stg_reviews = translated.select(*R.RAW_REVIEW_COLUMNS, *STAGED_REVIEW_APPENDED, "route", *R.ORDER_COLUMNS)

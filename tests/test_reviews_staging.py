@@ -209,3 +209,30 @@ def test_translation_resumes_after_interruption(spark, work):
     assert final == {f"id{i:03d}": f"T{i}" for i in range(7)}
     entries = T.read_saved_entries(spark, memo_dir).count()
     assert entries == 7
+
+
+def test_paced_translator_takes_its_time_and_keeps_results():
+    import time
+
+    texts = pd.Series(["a", "b", "c", "d"])
+    slow = T.paced(T.keep_original, 0.02)
+    start = time.monotonic()
+    out = slow(texts)
+    assert time.monotonic() - start >= 0.08
+    assert list(out) == ["a", "b", "c", "d"]
+
+
+def test_task_cap_translates_the_same_ids(spark, work):
+    import uuid
+
+    rows = [(f"id{i:03d}", "it_IT", f"t{i}", f"x{i}", 1, 0, i) for i in range(20)]
+    reviews = spark.createDataFrame(
+        rows, "review_id string, locale string, title string, text string, pos_product long, page_no int, pos int"
+    ).repartition(6)
+    base = spark.createDataFrame([], T.MEMO_SCHEMA)
+    memo_dir = f"{work}/memo-{uuid.uuid4().hex}"
+    lookup = T.cache_lookup(reviews, base.select("review_id", "title_en", "text_en"))
+    n = T.translate_misses(spark, lookup, base, _upper(), memo_dir, batch_size=3, max_tasks=2)
+    assert n == 20
+    final = {r.review_id: r.title_en for r in T.translation_memo(base, T.read_saved_entries(spark, memo_dir)).collect()}
+    assert final == {f"id{i:03d}": f"T{i}" for i in range(20)}

@@ -9,7 +9,9 @@ machine-local folder.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,17 +37,31 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+@functools.lru_cache(maxsize=1)
+def code_digest() -> str:
+    """A digest of this package's source, so tables derived by other code are never reused."""
+    root = Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for f in sorted(root.rglob("*")):
+        if f.suffix in (".py", ".sql") and "__pycache__" not in f.parts:
+            h.update(str(f.relative_to(root)).encode())
+            h.update(f.read_bytes())
+    return h.hexdigest()
+
+
 def input_fingerprint(spark: SparkSession, base: str) -> str:
-    """A short digest of a landed folder's path and its tables' sizes and times, naming derived tables.
+    """A short digest of the code, a landed folder's path and its tables' sizes and times.
 
-    Sizes and times come from the Hadoop file system of the path, so the same
-    code works for local folders and cluster storage alike.
+    It names the folder of derived tables. Sizes and times come from the
+    Hadoop file system of the path, so the same code works for local folders
+    and cluster storage alike.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(base)
     fs = root.getFileSystem(conf)
-    h = hashlib.sha1(str(fs.makeQualified(root).toString()).encode())
+    h = hashlib.sha1(code_digest().encode())
+    h.update(str(fs.makeQualified(root).toString()).encode())
     for name in LANDED_TABLES:
         p = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}.parquet")
         if fs.exists(p):

@@ -242,13 +242,16 @@ def translate_reviews(
     translator: Translator = keep_original,
     batch_size: int = DEFAULT_BATCH,
     max_tasks: int | None = None,
+    batches_per_job: int | None = None,
 ) -> tuple[DataFrame, int]:
     """Append `route`, `title_en` and `text_en` to review rows; returns (rows, ids translated now)."""
     saved = translation_memo(base_memo, read_saved_entries(spark, memo_dir))
     lookup_path = f"{memo_dir}/_lookup/{uuid.uuid4().hex}"
     cache_lookup(reviews, saved).write.mode("overwrite").parquet(lookup_path)
     lookup = spark.read.parquet(lookup_path)
-    n = translate_misses(spark, lookup, saved, translator, memo_dir, batch_size, max_tasks=max_tasks)
+    n = translate_misses(
+        spark, lookup, saved, translator, memo_dir, batch_size, batches_per_job=batches_per_job, max_tasks=max_tasks
+    )
     memo = translation_memo(base_memo, read_saved_entries(spark, memo_dir))
     return resolve_translations(reviews, lookup, memo), n
 

@@ -452,6 +452,18 @@ def claim_mention_report(spark: SparkSession, base: str) -> DataFrame:
     return M.mention_report(_flagged(spark, base), _landed(spark, base).rules())
 
 
+def mention_report_by_language(spark: SparkSession, base: str) -> DataFrame:
+    """The mention report per original review language: does translated text keep a feature's own name?
+
+    The fact keeps each review's position columns, which meet the staged
+    reviews one to one to recover the language the review was written in.
+    """
+    fact = _fact(spark, base)
+    langs = _read(spark, base, "stg_reviews").select(*R.ORDER_COLUMNS, "language")
+    flagged = M.attach_product_flags(fact.join(langs, R.ORDER_COLUMNS, "left"), _dim(spark, base))
+    return M.mention_report(flagged, _landed(spark, base).rules(), by=["language"])
+
+
 def rank_mention_rates(spark: SparkSession, base: str) -> DataFrame:
     return M.rank_mention_rates(claim_mention_report(spark, base))
 

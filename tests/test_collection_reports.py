@@ -23,7 +23,7 @@ def test_collection_gaps(spark):
             ("A", 0, T0, _page(50)), ("A", 1, T0, _page(7)),            # complete: 57 reviews
             ("B", 0, T0, _page(50)), ("B", 1, T0, _page(50)),           # no short page yet
             ("C", 0, T0, _page(50)), ("C", 1, T0, _page(3)), ("C", 2, T0, _page(50)),  # stray page after stop
-            ("D", 0, T0, "{truncated"),                                  # error body counts as empty
+            ("D", 0, T0, "{truncated"),  # made-up broken body: an error body counts as empty
             ("Z", 0, T0, _page(5)),                                      # not on the worklist
         ],
         PAGE_SCHEMA,

@@ -49,7 +49,7 @@ def test_assemble_stops_at_first_short_page_and_keeps_latest_fetch(spark):
         ("A", 1, datetime.fromisoformat("2026-03-02"), full),  # refetched later: now full
         ("A", 2, datetime.fromisoformat("2026-03-01"), _page([])),
         ("A", 3, datetime.fromisoformat("2026-03-01"), full),  # stray page past the stop
-        ("B", 0, datetime.fromisoformat("2026-03-01"), "{not json"),
+        ("B", 0, datetime.fromisoformat("2026-03-01"), "{not json"),  # made-up broken body
         ("B", 1, datetime.fromisoformat("2026-03-01"), full),
         ("C", 0, datetime.fromisoformat("2026-03-01"), full),
         ("C", 0, datetime.fromisoformat("2026-03-01"), full),  # landed twice

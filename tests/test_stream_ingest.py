@@ -26,6 +26,7 @@ def _body(product, page, n, tag=""):
 # Arrival in five files, one micro-batch each.
 ARRIVALS = [
     [("A", 0, T0, _body("A", 0, 50)), ("B", 2, T0, _body("B", 2, 3))],
+    # C's body is truncated JSON, made up for the test.
     [("A", 1, T0, _body("A", 1, 2)), ("A", 1, T0, _body("A", 1, 2)), ("C", 0, T0, '{"data": {"revi')],
     [("B", 0, T0, _body("B", 0, 50)), ("A", 2, T0, _body("A", 2, 50)), ("A", 1, T0, _body("A", 1, 2))],
     [("B", 1, T0, _body("B", 1, 5))],  # an earlier page of B lands after its later page

@@ -31,6 +31,7 @@ MEMO_SCHEMA = "review_id string, title_en string, text_en string, cached_at time
 DEFAULT_BATCH = 50
 INDEX_BUCKETS = 4096
 WAVE_BATCHES_PER_CORE = 64
+BLANK_SALTS = 64
 
 HIT, BYPASS, MISS = "hit", "bypass", "miss"
 
@@ -224,14 +225,18 @@ def resolve_translations(reviews: DataFrame, lookup: DataFrame, memo: DataFrame)
         F.when(F.col("status") == BYPASS, F.col("title")).otherwise(F.col("m_title")).alias("title_en"),
         F.when(F.col("status") == BYPASS, F.col("text")).otherwise(F.col("m_text")).alias("text_en"),
     )
-    keyed = reviews.withColumn("_rid", review_key_id("review_id"))
-    per_id = per_id.withColumnRenamed("review_id", "_rid")
+    # Reviews without an id all share the blank entry: a hot key that a hash join would send to one
+    # task. The blank entry (one row) is repeated under BLANK_SALTS salts and each id-less review
+    # takes a salt from its position, so those reviews spread over BLANK_SALTS tasks in one pass.
     blank = F.col("_rid") == ""
-    # Reviews without an id all share the blank entry: a hot key that a hash join would send to
-    # one task. Its side has at most one row (per_id has one row per id), so it is broadcast.
-    with_id = keyed.filter(~blank).join(per_id.filter(~blank), "_rid", "left")
-    without_id = keyed.filter(blank).join(F.broadcast(per_id.filter(blank)), "_rid", "left")
-    return with_id.unionByName(without_id).drop("_rid")
+    keyed = reviews.withColumn("_rid", review_key_id("review_id")).withColumn(
+        "_salt", F.when(blank, F.pmod(F.xxhash64(*ORDER_COLUMNS), F.lit(BLANK_SALTS))).otherwise(F.lit(0))
+    )
+    salted = per_id.withColumnRenamed("review_id", "_rid").withColumn(
+        "_salt",
+        F.explode(F.when(blank, F.sequence(F.lit(0), F.lit(BLANK_SALTS - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    return keyed.join(salted, ["_rid", "_salt"], "left").drop("_rid", "_salt")
 
 
 def translate_reviews(

@@ -1,0 +1,47 @@
+"""Joining a large table to a per-key table without a hot task.
+
+Review rows are joined to one row per product. When one product holds a large
+share of all reviews, a plain hash join sends all of them to the task that owns
+that product's key. Here every large-side row takes a salt in [0, spread) from
+a hash of its own columns, and every per-key row is repeated once per salt, so
+the rows of any one key are spread over `spread` join tasks. The large side is
+read once; the per-key side grows by a factor of `spread`, which is why this is
+only for a per-key side that is small next to the large one (a product table
+next to the reviews). When the repeated side is still under the session's
+broadcast threshold, Spark broadcasts it and the large side is not exchanged
+at all.
+
+The salt depends only on row values, so a task recomputed after a lost
+executor picks the same replicas.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SPREAD = 64
+
+
+def spread_join(
+    big: DataFrame,
+    per_key: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    salt_by: list[str] | None = None,
+    spread: int = SPREAD,
+) -> DataFrame:
+    """`big.join(per_key, on, how)` with every key split over `spread` tasks.
+
+    `how` is one that keeps at most the large side's rows per match: inner,
+    left, left_semi or left_anti. `salt_by` names large-side columns whose
+    hash picks a row's replica (a unique key is cheapest); by default all
+    columns are hashed. The result has the columns of the plain join.
+    """
+    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        raise ValueError(f"spread_join does not support how={how!r}")
+    keys = [on] if isinstance(on, str) else list(on)
+    cols = salt_by or big.columns
+    salted_big = big.withColumn("_spread", F.pmod(F.xxhash64(*cols), F.lit(spread)).cast("int"))
+    salted_keys = per_key.withColumn("_spread", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return salted_big.join(salted_keys, [*keys, "_spread"], how).drop("_spread")

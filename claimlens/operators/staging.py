@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.text import WS, ci, collapse_ws, date_parts, locale_parts, strip, uni
+from claimlens.operators.joins import spread_join
 from claimlens.rules import CodeLabels, FeatureRules, label_map
 
 CLAIM_DELIMITER = " | "
@@ -149,9 +150,15 @@ def feature_prevalence(staged: DataFrame, rules: FeatureRules) -> DataFrame:
 
 
 def reviews_in_catalog(raw_reviews: DataFrame, staged_products: DataFrame) -> DataFrame:
-    """Reviews whose queried product is a staged model code (exact match)."""
+    """Reviews whose queried product is a staged model code (exact match).
+
+    The semi-join is spread (`spread_join`, salted by the page and position
+    when present) so a product holding a large share of the reviews does not
+    land in one task.
+    """
     codes = staged_products.select(F.col("model_code").alias("queried_product_id")).distinct()
-    return raw_reviews.join(codes, "queried_product_id", "left_semi")
+    salt_by = [c for c in ("page_no", "pos") if c in raw_reviews.columns] or None
+    return spread_join(raw_reviews, codes, "queried_product_id", "left_semi", salt_by=salt_by)
 
 
 def encode_categories(labels: CodeLabels) -> dict[str, Column]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.text import round_half_even
 from claimlens.operators import mentions as M
+from claimlens.operators.joins import spread_join
 from claimlens.plans import pipeline as PL
 from claimlens.rules import FeatureRules
 
@@ -64,7 +65,7 @@ def start_mention_stream(
 ):
     """Start the streaming aggregation; each batch replaces the output with the current totals."""
     flags = [c for c in dim.columns if c.startswith("has_")]
-    flagged = fact_stream.join(dim.select("product_id", *flags), "product_id", "left")
+    flagged = spread_join(fact_stream, dim.select("product_id", *flags), "product_id", "left", salt_by=["review_key"])
     totals = mention_contributions(flagged, rules).groupBy("claim", "has_flag").agg(
         F.sum("e").alias("e"), F.sum("m").alias("m"), F.sum("x").alias("x")
     )

@@ -1,0 +1,68 @@
+"""The spread join against the plain join, and the spreading of a hot key."""
+
+from collections import Counter
+
+import pytest
+
+from claimlens.operators.joins import spread_join
+
+
+def _rows(df):
+    return Counter(tuple(r) for r in df.collect())
+
+
+@pytest.fixture(scope="module")
+def tables(spark):
+    # One hot product with most rows, a few small ones, a product missing from the
+    # per-key side, NULL keys, and a repeated large-side row.
+    big = [(i, "hot", i % 5) for i in range(1, 801)]
+    big += [(1000 + i, f"p{i % 4}", i % 3) for i in range(60)]
+    big += [(2000, "gone", 1), (2001, None, 2), (2002, None, 2), (2003, "p1", 0), (2003, "p1", 0)]
+    per_key = [("hot", True), ("p0", False), ("p1", None), ("p2", True), ("p3", False), ("unused", True)]
+    return (
+        spark.createDataFrame(big, "review_key long, product_id string, rating int"),
+        spark.createDataFrame(per_key, "product_id string, has_x boolean"),
+    )
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("salt_by", [["review_key"], None])
+def test_same_rows_as_plain_join(tables, how, salt_by):
+    big, per_key = tables
+    plain = big.join(per_key, "product_id", how)
+    spread = spread_join(big, per_key, "product_id", how, salt_by=salt_by, spread=7)
+    assert spread.columns == plain.columns
+    assert _rows(spread) == _rows(plain)
+
+
+def test_hot_key_lands_in_many_tasks(spark, tables):
+    from pyspark.sql import functions as F
+
+    big, per_key = tables
+    prev = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        joined = spread_join(big, per_key, "product_id", salt_by=["review_key"], spread=16)
+        tasks = (
+            joined.filter(F.col("product_id") == "hot")
+            .select(F.spark_partition_id().alias("p")).distinct().count()
+        )
+        plain_tasks = (
+            big.join(per_key, "product_id").filter(F.col("product_id") == "hot")
+            .select(F.spark_partition_id().alias("p")).distinct().count()
+        )
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", prev)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert plain_tasks == 1
+    assert tasks >= 8
+
+
+def test_rejects_joins_that_keep_the_small_side(tables):
+    big, per_key = tables
+    with pytest.raises(ValueError):
+        spread_join(big, per_key, "product_id", "full")

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.operators.joins import spread_join
+
 PAGE_LIMIT = 50
 
 ENGLISH_LOCALES = ("en_GB", "en_IE", "en_US")
@@ -86,13 +88,16 @@ def assemble_pages(pages: DataFrame, limit: int = PAGE_LIMIT, products: DataFram
     back to the pages; all pages are kept when there is no short page. When
     `products` (queried_product_id plus any per-product columns) is given,
     only its products are kept and its columns are carried onto the pages in
-    the same join, so the page table is joined once.
+    the same join, so the page table is joined once. That join is spread
+    (`spread_join`, salted by page number) so the pages of a product holding
+    a large share of all pages, with their review arrays, are not sent to one
+    task.
     """
     stops = page_stops(pages, limit)
     if products is not None:
         stops = products.join(stops, "queried_product_id", "left")
     return (
-        pages.join(stops, "queried_product_id")
+        spread_join(pages, stops, "queried_product_id", salt_by=["page_no"])
         .filter(F.col("stop").isNull() | (F.col("page_no") <= F.col("stop")))
         .drop("stop")
     )

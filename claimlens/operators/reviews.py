@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.functions.text import json_unescape
 from claimlens.operators.joins import spread_join
 
 PAGE_LIMIT = 50
@@ -54,6 +55,23 @@ def response_reviews(body: Column) -> Column:
     return F.from_json(body, RESPONSE_SCHEMA).getField("data").getField("reviews").getField("reviews")
 
 
+# An escaped UTF-16 surrogate pair (one character outside the Basic Multilingual Plane, such as an
+# emoji) whose backslash is not itself escaped.
+SURROGATE_ESCAPE = r"(?<!\\)\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+
+
+def element_text(element: Column) -> Column:
+    """A review element's compact JSON text with its characters as the response sent them.
+
+    Spark's JSON writer escapes characters outside the Basic Multilingual Plane
+    as surrogate pairs; the responses carry them as plain characters. Each
+    distinct escaped pair in the text is decoded and written back, inside the
+    JVM.
+    """
+    pairs = F.array_distinct(F.regexp_extract_all(element, F.lit(SURROGATE_ESCAPE), 0))
+    return F.aggregate(pairs, element, lambda acc, pair: F.replace(acc, pair, json_unescape(pair)))
+
+
 def landed_pages(review_pages: DataFrame) -> DataFrame:
     """One fetch per (product, page): the latest; copies count once. Adds `n_reviews`.
 

@@ -136,7 +136,7 @@ def review_response_scan(spark: SparkSession, base: str) -> DataFrame:
     elems = R.review_elements(_landed_review_pages(spark, base))
     return elems.select(
         "queried_product_id", "page_no", "pos",
-        F.get_json_object("review", "$.id").alias("review_id"), "review",
+        F.get_json_object("review", "$.id").alias("review_id"), R.element_text(F.col("review")).alias("review"),
     )
 
 

@@ -236,3 +236,24 @@ def test_task_cap_translates_the_same_ids(spark, work):
     assert n == 20
     final = {r.review_id: r.title_en for r in T.translation_memo(base, T.read_saved_entries(spark, memo_dir)).collect()}
     assert final == {f"id{i:03d}": f"T{i}" for i in range(20)}
+
+
+def test_element_text_writes_back_characters_outside_the_basic_plane(spark):
+    from pyspark.sql import functions as F
+
+    from claimlens.operators.reviews import element_text, response_reviews
+
+    # Made-up responses: an emoji written plainly, and text holding a literal backslash-u sequence.
+    bodies = [
+        '{"data": {"reviews": {"reviews": [{"id": "a", "text": "ok \U0001F600 \U0001F600 fine"}]}}}',
+        '{"data": {"reviews": {"reviews": [{"id": "b", "text": "path \\\\uD83D\\\\uDE00 kept"}]}}}',
+    ]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    out = [
+        r[0] for r in df.select(F.explode(response_reviews(F.col("body"))).alias("e"))
+        .select(element_text(F.col("e"))).collect()
+    ]
+    assert out == [
+        '{"id":"a","text":"ok \U0001F600 \U0001F600 fine"}',
+        '{"id":"b","text":"path \\\\uD83D\\\\uDE00 kept"}',
+    ]

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Characters of remembered words per task, at most; beyond them the memory starts anew.
-MEMORY_CHARS = 8_000_000
+MEMORY_CHARS = 2_500_000
 #: Texts with more characters than this are not remembered word by word.
 LONGEST_REMEMBERED = 64
 

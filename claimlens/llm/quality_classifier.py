@@ -73,7 +73,8 @@ def _fit_hinge(rows: list[np.ndarray], ratio: np.ndarray, y: np.ndarray, cost: f
     """Weights of a linear model with hinge loss, by dual coordinate descent over unit-length rows."""
     rng = np.random.default_rng(7)
     weights, dual = np.zeros(SPACE), np.zeros(len(rows))
-    values = [(v := ratio[r]) / max(float(np.sqrt(v @ v)), 1e-9) for r in rows]
+    ratio = ratio.astype(np.float32)
+    values = [(v := ratio[r]) / np.float32(max(np.sqrt(v @ v), 1e-9)) for r in rows]
     # The rarer class weighs more, so that both count alike.
     limit = cost * np.where(y > 0, len(y) / (2 * (y > 0).sum()), len(y) / (2 * (y < 0).sum()))
     for _ in range(rounds):
@@ -111,9 +112,9 @@ def fit_model(rows: list[np.ndarray], good: np.ndarray, cost: float = 1.0, round
         return NgramModel(zeros, zeros, 1.0, 0.0 if not len(rows) else 4.0 if good.all() else -4.0)
 
     def fit(part: np.ndarray) -> NgramModel:
-        counts = [
-            np.bincount(np.concatenate([rows[i] for i in part if good[i] == side]), minlength=SPACE) for side in (1, 0)
-        ]
+        counts = np.zeros((2, SPACE), np.int32)
+        for i in part:
+            counts[0 if good[i] else 1, rows[i]] += 1
         shares = [(1 + c) / (1 + n) for c, n in zip(counts, (good[part].sum(), (~good[part]).sum()))]
         ratio = np.where(counts[0] + counts[1] > 1, np.log(shares[0] / shares[1]), 0.0)
         weights = _fit_hinge([rows[i] for i in part], ratio, np.where(good[part], 1.0, -1.0), cost, rounds)

@@ -43,12 +43,12 @@ CENTRES = 1024
 CENTRE_COSINE = 0.9
 SHARD_ROWS, BATCH_ROWS = 1000, 4000
 #: Clusters that a vector joins, and clusters that it searches.
-JOINED, SEARCHED = 2, 4
+JOINED, SEARCHED = 2, 2
 #: Neighbours that a list keeps, and how much nearer another neighbour must be to replace one.
 DEGREE, ALPHA = 16, 1.2
 #: Similar vectors that a search follows at first, and how far below the threshold it still spreads.
 WIDTH, MARGIN = 8, 0.02
-AUDITED = 8
+AUDITED = 16
 
 
 def nearest_clusters(vectors: DataFrame, centres: pd.DataFrame) -> DataFrame:

@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.text import WS, ci, collapse_ws, json_unescape, strip, uni, unescape_html
 
-# Markup that carries no visible text: comments, and script/style/template blocks.
-_HIDDEN = r"(?is)<!--.*?-->|<(script|style|template)\b[^>]*+>.*?</\1\s*>|<(?:script|style|template)\b[^>]*+>.*"
+# Markup that carries no visible text: comments, and script and style blocks.
+_HIDDEN = r"(?is)<!--.*?-->|<(script|style)\b[^>]*+>.*?</\1\s*>|<(?:script|style)\b[^>]*+>.*"
+# What stands for hidden markup: a tag, so that it parts text nodes without adding a character.
+_NOTHING = "<i>"
 # A tag, a doctype or a processing instruction.
 _TAG = r"<[!/?]?[A-Za-z][^>]*+>|<![^>]*+>"
 
 # A rating badge such as "4,5 (120)": decimal, optional space, count in parentheses.
-RATING_BADGE = r"(\d+[.,]\d+)\s*\((\d+)\)"
+RATING_BADGE = uni(r"([0-9]+[.,][0-9]+)\s*\(([0-9]+)\)")
 _BADGE_IN_NAME = uni(r"\d+[.,]\d+\s*\(\d+\)")
 
 # Italian wordings for "no longer available".
-DISCONTINUED = ci(r"non\s+(?:è|e)\s+(?:più|piu)\s+disponibil|prodotto[^\n]*non[^\n]*disponibil")
+DISCONTINUED = ci(r"non\s+[èe]\s+pi[ùu]\s+disponibil|prodotto[^\n]*non[^\n]*disponibil")
 
 SERIES = ci(r"Serie\s+\d+")
 FREESTANDING = ci(r"libera\s+installazione|freestanding")
@@ -33,24 +35,28 @@ BUILT_IN = ci(r"incasso|built.in|integrat|scomparsa")
 
 ENERGY_ICON = r"ENERGY_CLASS_ICON_\d+_([A-G])\."
 ENERGY_ALT = uni(r"[Ee]tichetta\s+energetica\s+([A-G])\b")
-_IMG_ALT = r"(?i)<img\b[^>]*?\balt\s*=\s*(?:\"([^\"]*+)\"|'([^']*+)')"
+_IMG_ALT = r"(?i)<img\b[^>]*?\salt\s*=\s*(?:\"([^\"]*+)\"|'([^']*+)')"
 
 # The string literal of each embedded Next.js chunk; it ends at the first unescaped quote.
 PAYLOAD_CHUNK = r'self\.__next_f\.push\(\[1,"([^"\\]*+(?:\\.[^"\\]*+)*+)"\]\)'
-HIGHLIGHTS_START = r'"highlights"\s*:\s*\['
-HEADLINE_TEXT = r'"headline"\s*:\s*\{\s*"footnoteDataArray"\s*:.*?"text"\s*:\s*"([^"]*+)'
+HIGHLIGHTS_START = '"highlights":['
+HEADLINE_TEXT = r'(?s)"headline":\{"footnoteDataArray":.*?"text":"([^"]*+)'
 
 
-def _text_nodes(html: Column) -> Column:
-    """Decoded, stripped, non-empty text nodes of an HTML fragment, in order."""
-    visible = F.regexp_replace(html, _HIDDEN, " ")
+def _visible(html: Column) -> Column:
+    """The HTML without its hidden markup."""
+    return F.regexp_replace(html, _HIDDEN, _NOTHING)
+
+
+def _text_nodes(visible: Column) -> Column:
+    """Decoded, stripped, non-empty text nodes of HTML without hidden markup, in order."""
     pieces = F.split(visible, _TAG)
     return F.filter(F.transform(pieces, lambda p: strip(unescape_html(p))), lambda p: p != "")
 
 
 def visible_text(html: Column) -> Column:
     """Text nodes outside scripts, styles and comments, joined by one space."""
-    return F.array_join(_text_nodes(html), " ")
+    return F.array_join(_text_nodes(_visible(html)), " ")
 
 
 def is_discontinued(text: Column) -> Column:
@@ -60,7 +66,7 @@ def is_discontinued(text: Column) -> Column:
 
 def product_name(html: Column) -> Column:
     """Text of the first h1, nodes fused without separator, rating badges removed."""
-    h1 = F.regexp_extract(html, r"(?is)<h1\b[^>]*+>(.*?)</h1\s*>", 1)
+    h1 = F.regexp_extract(_visible(html), r"(?is)<h1\b[^>]*+>(.*?)</h1\s*>", 1)
     fused = F.array_join(_text_nodes(h1), "")
     return strip(F.regexp_replace(fused, _BADGE_IN_NAME, ""))
 
@@ -80,7 +86,7 @@ def energy_class(html: Column) -> Column:
     """Energy letter from the label icon file name, else from the first label image alt text."""
     icon = F.regexp_extract(html, ENERGY_ICON, 1)
     alts = F.transform(
-        F.regexp_extract_all(html, F.lit(_IMG_ALT), 0),
+        F.regexp_extract_all(_visible(html), F.lit(_IMG_ALT), 0),
         lambda tag: unescape_html(
             F.concat(F.regexp_extract(tag, _IMG_ALT, 1), F.regexp_extract(tag, _IMG_ALT, 2))
         ),
@@ -110,17 +116,24 @@ def payload_chunks(html: Column, model_code: Column) -> Column:
 def chunk_headlines(chunk: Column) -> Column:
     """Headline texts of the first highlights array of a decoded chunk, as written.
 
-    The array is cut with a JSON reader that stops after the first complete
-    array, so brackets inside strings cannot end it early.
+    The array ends where its brackets balance, those inside strings included.
+    The text after its opening bracket is cut at each closing one; the array
+    takes the pieces up to the first that leaves no bracket open.
     """
-    start = F.regexp_instr(chunk, F.lit(HIGHLIGHTS_START), F.lit(0))
-    tail = F.when(
-        start > 0,
-        F.regexp_replace(F.substring(chunk, start, 1 << 30), r"^" + HIGHLIGHTS_START, "["),
-    )
-    elements = F.from_json(tail, "array<string>")
-    joined = F.array_join(F.coalesce(elements, F.array().cast("array<string>")), ",")
-    return F.regexp_extract_all(joined, F.lit(HEADLINE_TEXT), 1)
+    after = F.array_join(F.slice(F.split(chunk, "\\Q" + HIGHLIGHTS_START + "\\E", 2), 2, 1), "")
+    pieces = F.split(after, r"\]", -1)
+    start = F.struct(F.lit(1).alias("open"), F.lit(0).alias("taken"))
+
+    def take(state: Column, piece: Column) -> Column:
+        opened = F.length(piece) - F.length(F.replace(piece, F.lit("["), F.lit("")))
+        done = state["open"] == 0
+        return F.struct(
+            F.when(done, 0).otherwise(state["open"] + opened - 1).alias("open"),
+            F.when(done, state["taken"]).otherwise(state["taken"] + 1).alias("taken"),
+        )
+
+    taken = F.aggregate(pieces, start, take)["taken"]
+    return F.regexp_extract_all(F.array_join(F.slice(pieces, 1, taken), "]"), F.lit(HEADLINE_TEXT), 1)
 
 
 def claims_from_headlines(headlines: Column) -> Column:

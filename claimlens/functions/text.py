@@ -43,9 +43,12 @@ def collapse_ws(c: Column) -> Column:
 
 
 def unescape_html(c: Column) -> Column:
-    """Decode HTML entities (named, decimal and hex) with commons-text."""
+    """Decode HTML entities (named, decimal and hex) with commons-text, which lacks the apostrophe's name."""
     return F.call_function(
-        "reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), c
+        "reflect",
+        F.lit("org.apache.commons.text.StringEscapeUtils"),
+        F.lit("unescapeHtml4"),
+        F.replace(c, F.lit("&apos;"), F.lit("&#39;")),
     )
 
 
@@ -107,7 +110,8 @@ def date_parts(date: Column) -> dict[str, Column]:
         F.when(g(6) == "", "00").otherwise(g(6)), F.lit("."), frac,
     )
     ts = F.when(ok, stamp.try_cast("timestamp_ntz"))
-    hms = F.date_format(ts, "HH:mm:ss")
+    # Taken from the text: formatting would read the time in the session's zone.
+    hms = F.substring(stamp, 12, 8)
     time = F.when(
         ts.isNotNull(),
         F.when(frac.cast("int") != 0, F.concat(hms, F.lit("."), frac)).otherwise(hms),

@@ -1,11 +1,8 @@
 """Sitemap discovery and product-page extraction over landed documents.
 
-Landed pages are hash-partitioned by model code once; each page row is then
-turned into a small product record by narrow column expressions, and both the
-pick of the latest fetch per code and the join with the sitemap codes reuse
-that partitioning, so the product path has a single exchange and the parsing
-runs in as many tasks as there are shuffle partitions, however few files the
-pages landed in.
+Each landed page is turned into a small product record where it is read, by
+narrow column expressions. Only these records are exchanged, to pick the latest
+fetch per code and to join the sitemap codes; HTML never is.
 """
 
 from __future__ import annotations
@@ -118,7 +115,7 @@ def extract_products(
 ) -> DataFrame:
     """Raw product table: one row per sitemap code with a landed page, plus its sitemap `pos`."""
     urls = sitemap_product_urls(sitemaps, host, category_path)
-    records = latest_per_code(page_records(pages.repartition("model_code")))
+    records = latest_per_code(page_records(pages))
     return urls.join(records, "model_code").select(*PRODUCT_COLUMNS, "pos")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.text import json_unescape
-from claimlens.operators.joins import spread_join
 
 PAGE_LIMIT = 50
 
@@ -106,16 +105,14 @@ def assemble_pages(pages: DataFrame, limit: int = PAGE_LIMIT, products: DataFram
     back to the pages; all pages are kept when there is no short page. When
     `products` (queried_product_id plus any per-product columns) is given,
     only its products are kept and its columns are carried onto the pages in
-    the same join, so the page table is joined once. That join is spread
-    (`spread_join`, salted by page number) so the pages of a product holding
-    a large share of all pages, with their review arrays, are not sent to one
-    task.
+    the same join, so the page table is joined once. Adaptive execution splits
+    the pages of a product that holds a large share of them over several tasks.
     """
     stops = page_stops(pages, limit)
     if products is not None:
         stops = products.join(stops, "queried_product_id", "left")
     return (
-        spread_join(pages, stops, "queried_product_id", salt_by=["page_no"])
+        pages.join(stops, "queried_product_id")
         .filter(F.col("stop").isNull() | (F.col("page_no") <= F.col("stop")))
         .drop("stop")
     )
@@ -137,8 +134,8 @@ def flatten(elements: DataFrame) -> DataFrame:
     """Nested review JSON → the 21 raw review columns (plus the key columns carried in).
 
     Defaults apply to absent keys: text fields become '', votes become 0. A
-    vote key present with a null value stays NULL, which needs the key list of
-    the raw element, not just the parsed struct. The element is parsed once
+    key present with a null value stays NULL, which needs the key list of the
+    raw element, not just the parsed struct; only a title or text is never NULL. The element is parsed once
     into a struct column; every field is then read from that column.
     """
     carried = [c for c in elements.columns if c != "review"]
@@ -149,35 +146,31 @@ def flatten(elements: DataFrame) -> DataFrame:
     )
     r = F.col("_r")
 
-    def text(field: str) -> Column:
-        return F.coalesce(r.getField(field), F.lit(""))
-
-    def votes(field: str) -> Column:
-        return F.when(F.array_contains(F.col("_k"), field), r.getField(field)).otherwise(F.lit(0))
+    def present(field: str, default) -> Column:
+        return F.when(F.array_contains(F.col("_k"), field), r.getField(field)).otherwise(F.lit(default))
 
     def scrub(field: str) -> Column:
-        return F.translate(text(field), "\r\n", "  ")
+        return F.translate(F.coalesce(r.getField(field), F.lit("")), "\r\n", "  ")
 
     def last_entry(arr: str, label: str, default):
         hit = F.try_element_at(F.filter(r.getField(arr), lambda e: e.getField("category") == label), F.lit(-1))
-        v = hit.getField("value")
-        return v if default is None else F.coalesce(v, F.lit(default))
+        return F.when(hit.isNull(), F.lit(default)).otherwise(hit.getField("value"))
 
     badge_ids = F.transform(F.coalesce(r.getField("badges"), F.array()), lambda b: b.getField("id"))
     cols = {
-        "review_product_id": text("productId"),
+        "review_product_id": present("productId", ""),
         "review_id": r.getField("id"),
-        "locale": text("locale"),
-        "date": text("date"),
+        "locale": present("locale", ""),
+        "date": present("date", ""),
         "rating": r.getField("rating"),
         "title": scrub("title"),
         "text": scrub("text"),
-        "user": text("user"),
+        "user": present("user", ""),
         "recommendation": r.getField("recommendation"),
         "is_incentivized": F.coalesce(F.array_contains(badge_ids, "incentivizedReview"), F.lit(False)),
         "is_verified": F.coalesce(F.array_contains(badge_ids, "verifiedPurchaser"), F.lit(False)),
-        "upvotes": votes("upVotes"),
-        "downvotes": votes("downVotes"),
+        "upvotes": present("upVotes", 0),
+        "downvotes": present("downVotes", 0),
     }
     for col, label in ASPECT_LABELS.items():
         cols[col] = last_entry("secondaryRating", label, None)

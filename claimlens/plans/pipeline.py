@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,9 +147,9 @@ def run_etl(
         reviews = spark.read.parquet(out.path("raw_reviews"))
 
     staged = S.stage_products(products, rules)
-    staged = _write(staged, out.path("stg_products"))
-    if staged.limit(1).count() == 0:
+    if staged.isEmpty():
         raise S.EmptyStageError("no product survived staging")
+    staged = _write(staged, out.path("stg_products"))
     prevalence = _write(S.feature_prevalence(staged, rules), out.path("feature_prevalence"))
     for row in prevalence.orderBy("feature_pos").toLocalIterator():
         log.info("feature %s: %d of %d active products (%d%%)", row["feature"], row["n"], row["n_active"], row["pct"])
@@ -162,13 +163,15 @@ def run_etl(
     )
     log.info("translation step in %.1fs", time.perf_counter() - start)
     stg_reviews = translated.select(*R.RAW_REVIEW_COLUMNS, *STAGED_REVIEW_APPENDED, "route", *R.ORDER_COLUMNS)
-    stg_reviews = _write(stg_reviews, out.path("stg_reviews"))
-    if stg_reviews.limit(1).count() == 0:
+    if stg_reviews.isEmpty():
         raise S.EmptyStageError("no review survived staging")
+    stg_reviews = _write(stg_reviews, out.path("stg_reviews"))
     log.info("translated review ids in this run: %d", n_new)
 
     dim = _write(W.product_dim(staged), out.path("product_dim"))
     fact = _write(W.review_fact(stg_reviews), out.path("review_fact"))
+    # Names this fact, so that running totals over it are not added to those over an earlier one.
+    _write(spark.range(1).select(F.lit(uuid.uuid4().hex).alias("run_id")), out.path("fact_run"))
     log.info("loaded %d products and %d reviews", dim.count(), fact.count())
     _write(stage_audit(spark, out), out.path("audit"))
     return out

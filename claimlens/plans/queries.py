@@ -477,11 +477,16 @@ def claim_review_drilldown(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def approx_reviewers_per_product(spark: SparkSession, base: str) -> DataFrame:
-    """Rows and an estimate of distinct non-empty users per queried product (HyperLogLog++, 1% rsd)."""
+    """Rows and an estimate of distinct non-empty users per queried product (HyperLogLog sketch).
+
+    2^14 registers keep the error under 5% for large products and make small ones nearly exact.
+    """
     raw = _read(spark, base, "raw_reviews")
     return raw.groupBy("queried_product_id").agg(
         F.count(F.lit(1)).alias("n_reviews"),
-        F.approx_count_distinct(F.when(F.col("user") != "", F.col("user")), rsd=0.01).alias("approx_users"),
+        F.coalesce(
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("user") != "", F.col("user")), F.lit(14))), F.lit(0)
+        ).alias("approx_users"),
     )
 
 

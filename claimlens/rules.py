@@ -1,10 +1,10 @@
 """Rule tables compiled into configuration.
 
 Feature patterns and survey code lists are small, fixed tables. They are read
-once, checked against a row bound, and turned into literal Spark expressions,
-so the per-row work stays inside the JVM and no rule table is joined to the
-fact. A rule table that outgrows the bound is rejected rather than pulled into
-the driver.
+once and turned into literal Spark expressions, so the per-row work stays inside
+the JVM and no rule table is joined to the fact. They hold hand-written rules,
+a few for each feature and answer, and do not grow with the data. Where a feature
+has several patterns of one scope, any of them counts.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_RULE_ROWS = 10_000
-
 SCOPE_PRODUCT = "product"
 SCOPE_EXACT = "exact"
 SCOPE_BROAD = "broad"
@@ -70,39 +68,32 @@ class CodeLabels:
         return self.lists.get(name, {})
 
 
-def _bounded_rows(df: DataFrame, what: str, max_rows: int) -> list:
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it is configuration, not data")
-    return rows
+def _any_of(patterns: list[str]) -> str | None:
+    """One pattern that matches where any of several does; None for none."""
+    return "|".join(f"(?:{p})" for p in patterns) if len(patterns) > 1 else next(iter(patterns), None)
 
 
-def load_feature_rules(rules: DataFrame, max_rows: int = MAX_RULE_ROWS) -> FeatureRules:
+def load_feature_rules(rules: DataFrame) -> FeatureRules:
     """Compile a `feature_rules` table (rule_id, feature, feature_pos, scope, pattern)."""
-    rows = _bounded_rows(
-        rules.select("rule_id", "feature", "feature_pos", "scope", "pattern"), "feature_rules", max_rows
-    )
+    rows = rules.select("rule_id", "feature", "feature_pos", "scope", "pattern").collect()
     by_name: dict[str, dict] = {}
     for r in sorted(rows, key=lambda r: (r["feature_pos"], r["rule_id"])):
         entry = by_name.setdefault(
-            r["feature"], {"pos": r["feature_pos"], "product": None, "exact": None, "broad": []}
+            r["feature"], {"pos": r["feature_pos"], SCOPE_PRODUCT: [], SCOPE_EXACT: [], SCOPE_BROAD: []}
         )
-        if r["scope"] == SCOPE_PRODUCT and entry["product"] is None:
-            entry["product"] = r["pattern"]
-        elif r["scope"] == SCOPE_EXACT and entry["exact"] is None:
-            entry["exact"] = r["pattern"]
-        elif r["scope"] == SCOPE_BROAD:
-            entry["broad"].append(r["pattern"])
+        if r["scope"] not in entry or r["scope"] == "pos":
+            raise ValueError(f"rule {r['rule_id']} has the unknown scope {r['scope']!r}")
+        entry[r["scope"]].append(r["pattern"])
     features = tuple(
-        Feature(name, e["pos"], e["product"], e["exact"], tuple(e["broad"]))
+        Feature(name, e["pos"], _any_of(e[SCOPE_PRODUCT]), _any_of(e[SCOPE_EXACT]), tuple(e[SCOPE_BROAD]))
         for name, e in sorted(by_name.items(), key=lambda kv: (kv[1]["pos"], kv[0]))
     )
     return FeatureRules(features)
 
 
-def load_code_labels(labels: DataFrame, max_rows: int = MAX_RULE_ROWS) -> CodeLabels:
+def load_code_labels(labels: DataFrame) -> CodeLabels:
     """Compile a `code_labels` table (label_id, list, label, value)."""
-    rows = _bounded_rows(labels.select("label_id", "list", "label", "value"), "code_labels", max_rows)
+    rows = labels.select("label_id", "list", "label", "value").collect()
     lists: dict[str, dict[str, float]] = {}
     for r in sorted(rows, key=lambda r: r["label_id"]):
         lists.setdefault(r["list"], {}).setdefault(r["label"], r["value"])

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.text import round_half_even
 from claimlens.operators import mentions as M
-from claimlens.operators.joins import spread_join
 from claimlens.plans import pipeline as PL
 from claimlens.rules import FeatureRules
 
@@ -65,7 +64,7 @@ def start_mention_stream(
 ):
     """Start the streaming aggregation; each batch replaces the output with the current totals."""
     flags = [c for c in dim.columns if c.startswith("has_")]
-    flagged = spread_join(fact_stream, dim.select("product_id", *flags), "product_id", "left", salt_by=["review_key"])
+    flagged = fact_stream.join(dim.select("product_id", *flags), "product_id", "left")
     totals = mention_contributions(flagged, rules).groupBy("claim", "has_flag").agg(
         F.sum("e").alias("e"), F.sum("m").alias("m"), F.sum("x").alias("x")
     )
@@ -82,21 +81,21 @@ def start_mention_stream(
     )
 
 
-FILES_PER_TRIGGER = 8
-
-
-def mention_counts_stream(spark: SparkSession, base: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+def mention_counts_stream(spark: SparkSession, base: str, max_bytes_per_trigger: str = "64g") -> DataFrame:
     """Stream the review fact through the mention counter and return the report it holds.
 
-    Fact files are taken `files_per_trigger` at a time; each micro-batch adds
-    its counts to the checkpointed totals.
+    Each micro-batch takes up to `max_bytes_per_trigger` of fact files and adds
+    its counts to the checkpointed totals. Totals belong to one written fact:
+    when the pipeline writes the fact anew, counting starts anew too, so no
+    review is counted twice.
     """
     out = PL.ensure_etl(spark, base)
     rules = PL.Landed(spark, base).rules()
     fact_path = out.path("review_fact")
     fact_schema = spark.read.parquet(fact_path).schema
-    stream = spark.readStream.schema(fact_schema).option("maxFilesPerTrigger", files_per_trigger).parquet(fact_path)
+    stream = spark.readStream.schema(fact_schema).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(fact_path)
     dim = spark.read.parquet(out.path("product_dim"))
-    q = start_mention_stream(stream, dim, rules, out.path("stream/mention_state"), out.path("stream/mentions"))
+    run = spark.read.parquet(out.path("fact_run")).first()["run_id"]
+    q = start_mention_stream(stream, dim, rules, out.path(f"stream/{run}/state"), out.path(f"stream/{run}/mentions"))
     q.awaitTermination()
-    return finish_report(spark.read.parquet(out.path("stream/mentions")))
+    return finish_report(spark.read.parquet(out.path(f"stream/{run}/mentions")))

@@ -34,7 +34,6 @@ from claimlens.plans import pipeline as PL
 
 PAGE_SCHEMA = "queried_product_id string, page_no int, fetched_at timestamp, body string"
 PAGE_KEYS = ["queried_product_id", "page_no", "fetched_at"]
-FILES_PER_TRIGGER = 1
 
 
 def parse_pages(batch: DataFrame) -> DataFrame:
@@ -100,9 +99,12 @@ def read_ingested(spark: SparkSession, output_dir: str, worklist: DataFrame) ->
 
 
 def review_stream_ingest(
-    spark: SparkSession, base: str, files_per_trigger: int = FILES_PER_TRIGGER
+    spark: SparkSession, base: str, max_bytes_per_trigger: str = "64g"
 ) -> DataFrame:
-    """Stream the landed review pages into the ingestion logs and return the raw review table."""
+    """Stream the landed review pages into the ingestion logs and return the raw review table.
+
+    Each micro-batch takes up to `max_bytes_per_trigger` of landed files.
+    """
     out = PL.default_output(spark, base)
     landed = PL.Landed(spark, base)
     worklist_path = out.path("stream/worklist")
@@ -110,9 +112,8 @@ def review_stream_ingest(
     worklist = spark.read.parquet(worklist_path)
     stream = (
         spark.readStream.schema(PAGE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", "review_pages.parquet")
-        .parquet(base)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
+        .parquet(f"{base.rstrip('/')}/review_pages.parquet")
     )
     q = ingest_review_stream(spark, stream, out.path("stream/review_state"), out.path("stream/review_log"))
     q.awaitTermination()

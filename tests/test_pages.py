@@ -65,26 +65,59 @@ def _push(payload: str) -> str:
     return f'<script>self.__next_f.push([1,"{escaped}"])</script>'
 
 
+def _headline(text: str) -> str:
+    return '{"headline":{"footnoteDataArray":[],"text":"' + text + '"}}'
+
+
 def test_payload_headlines_and_claims(spark):
     code = "QWX1234567"
-    other = _push('{"id": "QWX9999999", "highlights": [{"headline": {"footnoteDataArray": [], "text": "Other model claim text here"}}]}')
-    empty = _push(f'{{"id": "{code}", "highlights": [{{"headline": {{"footnoteDataArray": [], "text": "short"}}}}]}}')
-    mine = _push(
-        f'{{"id": "{code}", "highlights": ['
-        '{"headline": {"footnoteDataArray": [{"x": 1}], "text": "  Turbo Dry per stoviglie asciutte  "}}, '
-        '{"headline": {"footnoteDataArray": [], "text": "Turbo Dry per stoviglie asciutte"}}, '
-        '{"headline": {"footnoteDataArray": [], "text": "Quick Start: avvio rapido \\u00e8 qui"}}], '
-        '"more": [{"headline": {"footnoteDataArray": [], "text": "Outside the highlights array"}}]}'
-    )
+    other = _push('{"id":"QWX9999999","highlights":[' + _headline("Other model claim text here") + "]}")
+    empty = _push(f'{{"id":"{code}","highlights":[' + _headline("short") + "]}")
+    texts = [
+        "  Turbo Dry per stoviglie asciutte  ",
+        "Turbo Dry per stoviglie asciutte",
+        "Quick Start: avvio rapido \\u00e8 qui",
+        "Stelle 😀 su ogni piatto lavato",
+    ]
+    outside = _headline("Outside the highlights array")
+    mine = _push(f'{{"id":"{code}😀","highlights":[' + ",".join(map(_headline, texts)) + f'],"more":[{outside}]}}')
     html = "<html>" + other + empty + mine + "</html>"
     claims = _one(spark, html, H.page_highlights(H.payload_chunks(F.col("html"), F.col("model_code"))), code)
-    assert claims == "Turbo Dry per stoviglie asciutte | Quick Start: avvio rapido è qui"
+    # Escapes inside the payload's own texts stay as written.
+    assert claims == (
+        "Turbo Dry per stoviglie asciutte | Quick Start: avvio rapido \\u00e8 qui | Stelle 😀 su ogni piatto lavato"
+    )
+
+
+def test_highlights_end_where_brackets_balance(spark):
+    first, second = _headline("A claim [with brackets] inside"), _headline("A claim after one more ] bracket")
+    chunk = '{"highlights":[' + first + "," + second + "," + _headline("Lost behind the stray bracket") + "]}"
+    df = spark.createDataFrame([(chunk,), ("no array",), ('"highlights":[' + first,)], "chunk string")
+    found = [r[0] for r in df.select(H.chunk_headlines(F.col("chunk"))).collect()]
+    assert found == [
+        ["A claim [with brackets] inside", "A claim after one more "], [], ["A claim [with brackets] inside"]
+    ]
+
+
+def test_hidden_markup_adds_nothing_to_text_and_names(spark):
+    text, name = H.visible_text(F.col("html")), H.product_name(F.col("html"))
+    assert _one(spark, "<p>foo <!-- x --> bar l&apos;acqua</p><template>shown</template>", text) == "foo bar l'acqua shown"
+    assert _one(spark, "<!-- <h1>No</h1> --><h1>Lava<!-- -->stoviglie</h1>", name) == "Lavastoviglie"
+
+
+def test_energy_class_reads_real_alt_texts_only(spark):
+    html = '<!-- <img alt="Etichetta energetica B"> --><img data-alt="Etichetta energetica A" alt="Etichetta energetica C">'
+    assert _one(spark, html, H.energy_class(F.col("html"))) == "C"
+
+
+def test_badge_with_a_no_break_space(spark):
+    assert _one(spark, "<b>4,5\u00a0(120)</b>", F.struct(*H.rating_summary(F.col("html"))))[:] == (4.5, 120)
 
 
 def test_large_chunk_does_not_overflow(spark):
     code = "QWX1234567"
     filler = "x\\\"y " * 80_000
-    payload = f'{{"id": "{code}", "pad": "{filler}", "highlights": [{{"headline": {{"footnoteDataArray": [], "text": "A claim that is long enough"}}}}]}}'
+    payload = f'{{"id": "{code}", "pad": "{filler}", "highlights":[' + _headline("A claim that is long enough") + "]}"
     html = _push(payload)
     assert len(html) > 400_000
     got = _one(spark, html, H.page_highlights(H.payload_chunks(F.col("html"), F.col("model_code"))), code)

@@ -81,7 +81,7 @@ def start_mention_stream(
     )
 
 
-def mention_counts_stream(spark: SparkSession, base: str, max_bytes_per_trigger: str = "64g") -> DataFrame:
+def mention_counts_stream(spark: SparkSession, base: str, max_bytes_per_trigger: int = 64 << 30) -> DataFrame:
     """Stream the review fact through the mention counter and return the report it holds.
 
     Each micro-batch takes up to `max_bytes_per_trigger` of fact files and adds

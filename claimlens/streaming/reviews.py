@@ -99,7 +99,7 @@ def read_ingested(spark: SparkSession, output_dir: str, worklist: DataFrame) ->
 
 
 def review_stream_ingest(
-    spark: SparkSession, base: str, max_bytes_per_trigger: str = "64g"
+    spark: SparkSession, base: str, max_bytes_per_trigger: int = 64 << 30
 ) -> DataFrame:
     """Stream the landed review pages into the ingestion logs and return the raw review table.
 

@@ -41,9 +41,9 @@ from claimlens.llm.scratch import Scratch
 CENTRES = 1024
 #: Centres nearer to each other than this are one, so a group of copies is not torn apart.
 CENTRE_COSINE = 0.9
-SHARD_ROWS, BATCH_ROWS = 1000, 4000
+SHARD_ROWS, BATCH_ROWS = 500, 2000
 #: Clusters that a vector joins, and clusters that it searches.
-JOINED, SEARCHED = 2, 2
+JOINED, SEARCHED = 2, 3
 #: Neighbours that a list keeps, and how much nearer another neighbour must be to replace one.
 DEGREE, ALPHA = 16, 1.2
 #: Similar vectors that a search follows at first, and how far below the threshold it still spreads.
@@ -94,6 +94,7 @@ def pruned_lists(x: np.ndarray) -> list[np.ndarray]:
     after = np.empty(n, int)
     after[ring] = np.roll(ring, -1)
     out = []
+    x = x.astype(np.float32)
     for first in range(0, n, 256):
         cosines = x[first : first + 256] @ x.T
         near = np.argsort(-cosines, axis=1)[:, : 4 * DEGREE]
@@ -117,13 +118,17 @@ def range_search(
     """(query, vector) positions of the pairs within `cosine` that searches from the medoid find.
 
     `lists` has a row of neighbours per vector, filled up with the vector itself.
+    The search runs in single precision; what it finds is confirmed in double.
     """
-    seen = np.full((len(queries), len(x)), -2.0)
-    seen[:, medoid] = queries @ x[medoid]
+    rough_queries, rough_x = queries.astype(np.float32), x.astype(np.float32)
+    seen = np.full((len(queries), len(x)), -2, np.float32)
+    seen[:, medoid] = rough_queries @ rough_x[medoid]
     done = np.zeros(seen.shape, bool)
     while True:
         last = np.partition(seen, -min(width, len(x)), axis=1)[:, -min(width, len(x))]
-        follow = (seen > -2) & ~done & (seen >= np.minimum(last, cosine - MARGIN)[:, None])
+        # Vectors not seen yet lie below any bound.
+        bound = np.maximum(last, np.float32(-1.5))
+        follow = (seen >= np.minimum(bound, np.float32(cosine - MARGIN))[:, None]) & ~done
         query, vector = np.nonzero(follow)
         if not len(query):
             break
@@ -133,8 +138,13 @@ def range_search(
         query, vector = np.nonzero(new & (seen == -2))
         for at in range(0, len(query), 1 << 15):
             q, v = query[at : at + (1 << 15)], vector[at : at + (1 << 15)]
-            seen[q, v] = np.einsum("ij,ij->i", queries[q], x[v])
-    return np.nonzero(seen >= cosine)
+            seen[q, v] = np.einsum("ij,ij->i", rough_queries[q], rough_x[v])
+    query, vector = np.nonzero(seen >= cosine - 1e-5)
+    exact = np.empty(len(query))
+    for at in range(0, len(query), 1 << 15):
+        part = slice(at, at + (1 << 15))
+        exact[part] = np.einsum("ij,ij->i", queries[query[part]], x[vector[part]])
+    return query[exact >= cosine], vector[exact >= cosine]
 
 
 def audited_search(queries: np.ndarray, x: np.ndarray, lists: np.ndarray, medoid: int, cosine: float):

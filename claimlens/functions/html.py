@@ -39,8 +39,9 @@ _IMG_ALT = r"(?i)<img\b[^>]*?\salt\s*=\s*(?:\"([^\"]*+)\"|'([^']*+)')"
 
 # The string literal of each embedded Next.js chunk; it ends at the first unescaped quote.
 PAYLOAD_CHUNK = r'self\.__next_f\.push\(\[1,"([^"\\]*+(?:\\.[^"\\]*+)*+)"\]\)'
-HIGHLIGHTS_START = '"highlights":['
-HEADLINE_TEXT = r'(?s)"headline":\{"footnoteDataArray":.*?"text":"([^"]*+)'
+# Payloads may have white space around colons.
+HIGHLIGHTS_START = r'"highlights"\s*:\s*\['
+HEADLINE_TEXT = r'(?s)"headline"\s*:\s*\{\s*"footnoteDataArray"\s*:.*?"text"\s*:\s*"([^"]*+)'
 
 
 def _visible(html: Column) -> Column:
@@ -120,7 +121,7 @@ def chunk_headlines(chunk: Column) -> Column:
     The text after its opening bracket is cut at each closing one; the array
     takes the pieces up to the first that leaves no bracket open.
     """
-    after = F.array_join(F.slice(F.split(chunk, "\\Q" + HIGHLIGHTS_START + "\\E", 2), 2, 1), "")
+    after = F.array_join(F.slice(F.split(chunk, HIGHLIGHTS_START, 2), 2, 1), "")
     pieces = F.split(after, r"\]", -1)
     start = F.struct(F.lit(1).alias("open"), F.lit(0).alias("taken"))
 

@@ -81,6 +81,7 @@ def test_payload_headlines_and_claims(spark):
     ]
     outside = _headline("Outside the highlights array")
     mine = _push(f'{{"id":"{code}😀","highlights":[' + ",".join(map(_headline, texts)) + f'],"more":[{outside}]}}')
+    mine = mine.replace(":[{", ": [{")
     html = "<html>" + other + empty + mine + "</html>"
     claims = _one(spark, html, H.page_highlights(H.payload_chunks(F.col("html"), F.col("model_code"))), code)
     # Escapes inside the payload's own texts stay as written.

@@ -113,7 +113,8 @@ def review_stream_ingest(
     stream = (
         spark.readStream.schema(PAGE_SCHEMA)
         .option("maxBytesPerTrigger", max_bytes_per_trigger)
-        .parquet(f"{base.rstrip('/')}/review_pages.parquet")
+        # A pattern, since a stream takes a plain path for a folder and the table may be one file.
+        .parquet(f"{base.rstrip('/')}/review_pages.parque[t]")
     )
     q = ingest_review_stream(spark, stream, out.path("stream/review_state"), out.path("stream/review_log"))
     q.awaitTermination()

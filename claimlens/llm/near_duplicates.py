@@ -229,10 +229,19 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, shingle_words: int = 5, p
 
 
 def one_of_each(docs: DataFrame, scratch: Scratch, **options) -> DataFrame:
-    """The rows of `docs` that represent their group of near duplicates, with all their columns as they are."""
-    groups = near_duplicates(docs, scratch, **options)
-    dropped = scratch.save(groups.where("doc_id != component_id").select("doc_id").distinct())
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    """One row of each group of near duplicates in `docs`, with all its columns as they are.
+
+    Rows are told apart by a stored key of their own, so repeated and missing
+    ids neither keep a copy nor drop another text. The row with the smallest
+    id stays, one without an id only if no other has one.
+    """
+    rows = scratch.save(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")))
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"), scratch, **options)
+    ids = rows.select("key", F.col("row.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "key"))
+    kept = groups.withColumnRenamed("doc_id", "key").join(ids, "key").groupBy("component_id").agg(first.alias("first"))
+    kept = scratch.save(kept.select(F.col("first.key").alias("key")))
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

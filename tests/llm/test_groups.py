@@ -68,6 +68,14 @@ def test_one_document_of_each_group_stays(docs, no_docs, scratch):
     assert near_duplicates.one_of_each(no_docs, scratch).count() == 0
 
 
+def test_one_row_stays_of_repeated_and_missing_ids(spark, scratch):
+    one, two, three = ("a b c d e f g", "h i j k l m n", "o p q r s t u")
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (1, three), (5, three), (None, None), (7, "")]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    wanted = [(1, one), (None, two), (1, three), (None, None), (7, "")]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(wanted, key=str)
+
+
 @pytest.mark.parametrize("n", [0, 900])
 def test_vectors_agree_with_all_pairs(spark, scratch, n):
     rng = np.random.default_rng(2)

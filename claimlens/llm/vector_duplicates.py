@@ -7,9 +7,10 @@ another neighbour already leads to. A vector's lists from its shards are
 united. A search then starts at a shard's medoid, follows the most similar
 vectors seen, and once within range spreads to every neighbour in range.
 
-Each vector searches the shards of its nearest clusters, but a vector is
-counted only in the shard it belongs to, so links are counted without being
-listed. In every shard some searches are audited against all its vectors; when
+Each vector searches the shards of every cluster that a vector within range of
+it can belong to: the planes halfway between centres tell which those are, so
+no link is lost between clusters. A vector is counted only in the shard it
+belongs to, so links are counted without being listed. In every shard some searches are audited against all its vectors; when
 one has missed a link, the search is repeated wider. All links are confirmed by
 cosine in double precision.
 
@@ -42,8 +43,10 @@ CENTRES = 1024
 #: Centres nearer to each other than this are one, so a group of copies is not torn apart.
 CENTRE_COSINE = 0.9
 SHARD_ROWS, BATCH_ROWS = 500, 2000
-#: Clusters that a vector joins, and clusters that it searches.
-JOINED, SEARCHED = 2, 3
+#: Clusters that a vector joins.
+JOINED = 2
+#: Nearest centres whose planes towards the others are looked at; more rule out more clusters, and never a needed one.
+PLANES = 4
 #: Neighbours that a list keeps, and how much nearer another neighbour must be to replace one.
 DEGREE, ALPHA = 16, 1.2
 #: Similar vectors that a search follows at first, and how far below the threshold it still spreads.
@@ -51,8 +54,24 @@ WIDTH, MARGIN = 8, 0.02
 AUDITED = 16
 
 
-def nearest_clusters(vectors: DataFrame, centres: pd.DataFrame) -> DataFrame:
-    """`vectors` with the numbers of their label's nearest centres, nearest first; 0 where it has none."""
+def reachable(x: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector the centres' places, nearest first, and which of them may be nearest to a vector within `cosine`.
+
+    A vector nearer to centre h than to centre k lies on h's side of the plane
+    between them, so it is out of range if that plane is.
+    """
+    near = x @ centres.T
+    order = np.argsort(-near, axis=1, kind="stable")
+    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+    reach = np.sqrt(1 - cosine**2) if cosine > 0 else 1.0
+    may = np.ones(near.shape, bool)
+    for k in order[:, :PLANES].T:
+        may &= near[np.arange(len(x)), k][:, None] - near <= reach * apart[k] + 1e-9
+    return order, np.take_along_axis(may, order, 1)
+
+
+def nearest_clusters(vectors: DataFrame, centres: pd.DataFrame, cosine: float) -> DataFrame:
+    """`vectors` with the numbers of the clusters to join and search, nearest first; 0 where the label has no centre."""
     by = {
         key: (own["number"].to_numpy(), np.array(own["x"].tolist()))
         for key, own in centres.groupby(["label", "size"])
@@ -64,9 +83,10 @@ def nearest_clusters(vectors: DataFrame, centres: pd.DataFrame) -> DataFrame:
             for key, rows in frame.groupby(["label", "size"]).indices.items():
                 if key in by:
                     numbers, x = by[key]
-                    order = np.argsort(-np.stack(frame["x"].to_numpy()[rows]) @ x.T, axis=1, kind="stable")
-                    for row, found in zip(rows, numbers[order[:, :SEARCHED]]):
-                        clusters[row] = found
+                    order, may = reachable(np.stack(frame["x"].to_numpy()[rows]), x, cosine)
+                    may[:, :JOINED] = True
+                    for row, found, wanted in zip(rows, numbers[order], may):
+                        clusters[row] = found[wanted]
             yield frame.assign(clusters=clusters)
 
     schema = "id long, label string, size int, x array<double>, copies long, clusters array<int>"
@@ -257,7 +277,7 @@ def near_vectors(embeddings: DataFrame, scratch: Scratch, cosine: float = 0.98)
 
     alike = unit.where("x is not null").groupBy("label", "x").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     alike = scratch.save(alike.where("id is not null").withColumn("size", F.size("x")))
-    clustered = scratch.save(nearest_clusters(alike, pick_centres(alike)))
+    clustered = scratch.save(nearest_clusters(alike, pick_centres(alike), cosine))
     found = scratch.save(shard_links(clustered, scratch, cosine))
     components = connected_components(found.select("id", "root"), scratch).toDF("id", "component")
     links = found.groupBy("id").agg(F.sum("n_links").alias("links"))

@@ -76,6 +76,19 @@ def test_one_row_stays_of_repeated_and_missing_ids(spark, scratch):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(wanted, key=str)
 
 
+def test_no_link_is_lost_between_many_clusters(spark, scratch, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "SHARD_ROWS", 12)
+    rng = np.random.default_rng(5)
+    unit = lambda v: v / np.linalg.norm(v, axis=1)[:, None]
+    x = unit(rng.normal(size=(600, 64)))
+    aside = rng.normal(size=x.shape)
+    aside = unit(aside - (aside * x).sum(axis=1)[:, None] * x)
+    x = np.concatenate([x, 0.981 * x + np.sqrt(1 - 0.981**2) * aside])
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    found = vector_duplicates.near_vectors(table, scratch).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (1, i % 600) for i in range(1200)}
+
+
 @pytest.mark.parametrize("n", [0, 900])
 def test_vectors_agree_with_all_pairs(spark, scratch, n):
     rng = np.random.default_rng(2)

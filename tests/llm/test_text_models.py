@@ -1,5 +1,7 @@
+import base64
 import math
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -110,6 +112,26 @@ def test_word_probabilities_agree_with_a_plain_version(docs, no_docs, ranks, scr
     assert text_probability.score_texts(no_docs, no_docs, ranks, scratch).count() == 0
 
 
+def test_subwords_count_in_all_training_texts(spark, ranks, scratch):
+    subwords = [base64.b64decode(line.split()[0]) for line in ranks.splitlines()]
+    *common, known, new = [w.decode() for w in subwords if re.fullmatch(rb" [a-z]{6,}", w)][-302:]
+    ids = spark.range(30).toDF("doc_id")
+    first = ids.orderBy(F.xxhash64("doc_id"), "doc_id").first()[0]
+    rows = [(i, "a b c" if i == first else "".join(common * 2) + known) for i in range(30)]
+    schema = "doc_id long, text string"
+    asked = spark.createDataFrame([(1, known), (2, new)], schema)
+    found = text_probability.score_texts(asked, spark.createDataFrame(rows, schema), ranks, scratch, train_rows=1)
+    scores = {r.doc_id: r.score for r in found.collect()}
+    assert scores[1] - scores[2] == pytest.approx(math.log10(29.5 / 0.5), abs=1e-4)
+
+
+def test_all_texts_train_the_attention_model(docs, texts, ranks):
+    start = text_probability.train_attention(pa.array(texts[:2]), ranks, steps=5)
+    trained = text_probability.train_on_all(start, docs, ranks)
+    asked = text_probability.subword_ids(next(text_probability.text_blocks(pa.array(texts[20:40])))[2], ranks)
+    assert trained.score(*asked).sum() > start.score(*asked).sum() + 1
+
+
 def test_pipeline_stages(spark, data_dir):
     tables = f"{data_dir}/odd"
     docs = spark.read.parquet(f"{tables}/documents.parquet")

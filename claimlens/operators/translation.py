@@ -3,9 +3,10 @@
 The memo is an append-only Parquet table keyed by review id. A review id is
 resolved once, by its first row in review order: a memo hit, an English
 locale (copied as is), or a miss that goes to the translator. Misses are
-translated in numbered batches; batches are appended to the memo as Spark
-jobs finish, so a run that stops part-way resumes with the ids that are not
-yet saved and a finished run translates nothing on the next go.
+translated in numbered batches, one task each, and every task saves its batch
+to the memo as it ends. A run that stops part-way thus loses only the batches
+under way, resumes with the ids that are not yet saved, and a finished run
+translates nothing on the next go.
 
 The translator is any function from a pandas Series of texts to a Series of
 English texts. It runs inside `mapInPandas`, one Arrow batch at a time, on the
@@ -23,14 +24,18 @@ from pyspark.sql import functions as F
 
 from claimlens.operators.reviews import ENGLISH_LOCALES, ORDER_COLUMNS
 from claimlens.session import ship_package
+from claimlens.sources.tables import delete_path, path_exists
 
 Translator = Callable[[pd.Series], pd.Series]
 
 MEMO_COLUMNS = ["review_id", "title_en", "text_en", "cached_at"]
+# Folders of the memo: joined files, and one of small files for each run that is not finished.
+ENTRIES, FRESH = "entries", "fresh"
 MEMO_SCHEMA = "review_id string, title_en string, text_en string, cached_at timestamp"
 DEFAULT_BATCH = 50
 INDEX_BUCKETS = 4096
-WAVE_BATCHES_PER_CORE = 64
+# Batches, and so tasks, of one Spark job.
+WAVE_BATCHES = 4096
 BLANK_SALTS = 64
 
 HIT, BYPASS, MISS = "hit", "bypass", "miss"
@@ -152,64 +157,69 @@ def translate_misses(
     memo_dir: str,
     batch_size: int = DEFAULT_BATCH,
     stop_after_batches: int | None = None,
-    batches_per_job: int | None = None,
     max_tasks: int | None = None,
 ) -> int:
-    """Translate every miss not yet in the memo, appending batches of ids to `memo_dir`.
-
-    Ids are numbered 0..N-1 and cut into batches of `batch_size`. A Spark job
-    translates `batches_per_job` consecutive batches in parallel tasks and
-    appends them in one commit (default: sixty-four batches per executor core),
-    so an interruption loses at most one job's batches and a rerun starts
-    from the first batch that is not saved. Returns the number of ids
-    translated in this call; `stop_after_batches` ends the run early, the
-    way an interrupted job would. `max_tasks` caps how many tasks of a wave
-    call the translator at once (a rate-limited service), merging the wave's
-    file splits without a shuffle.
+    """Translate every miss not yet in the memo, saving each batch of `batch_size` ids as it is done.
+
+    Ids are numbered 0..N-1 and cut into batches. Each batch is a task of its
+    own that commits its file when it ends, whatever becomes of the job, so an
+    interruption loses at most the batches under way. At the end the small
+    files are joined into few. Returns the number of ids translated in this
+    call; `stop_after_batches` ends the run early, the way an interrupted job
+    would. `max_tasks` caps how many tasks call the translator at once, for a
+    rate-limited service: a job then has no more batches than that.
     """
     ship_package(spark)
     todo = lookup.filter(F.col("status") == MISS).join(
         saved_memo.select("review_id"), "review_id", "left_anti"
     )
-    per_job = batches_per_job or max(1, spark.sparkContext.defaultParallelism * WAVE_BATCHES_PER_CORE)
+    per_job = max_tasks or WAVE_BATCHES
     numbered = (
         gap_free_index(todo.select("review_id", "title", "text"), "review_id")
         .withColumn("batch", F.floor(F.col("_index") / batch_size).cast("long"))
-        .withColumn("wave", F.floor(F.col("batch") / per_job).cast("long"))
+        .withColumn("wave", F.floor(F.col("batch") / WAVE_BATCHES).cast("long"))
     )
     # Pending misses are stored by wave, so each job reads its own folder, not the whole list.
-    plan_path = f"{memo_dir}/_pending/{uuid.uuid4().hex}"
-    numbered.write.mode("overwrite").partitionBy("wave").parquet(plan_path)
+    run = uuid.uuid4().hex
+    plan_path = f"{memo_dir}/_pending/{run}"
+    numbered.write.partitionBy("wave").parquet(plan_path)
     pending = spark.read.schema(numbered.schema).parquet(plan_path)
     n = pending.count()
     n_batches = -(-n // batch_size)
     if stop_after_batches is not None:
         n_batches = min(n_batches, stop_after_batches)
-    out_schema = "review_id string, title_en string, text_en string"
-    done = 0
-    for first in range(0, n_batches, per_job):
-        last = min(first + per_job, n_batches)
-        wave = pending.filter((F.col("wave") == first // per_job) & (F.col("batch") < last)).select(
-            "review_id", "title", "text"
+    if not n_batches:
+        return 0
+    fresh = f"{memo_dir}/{FRESH}/{run}"
+    first = 0
+    while first < n_batches:
+        wave = first // WAVE_BATCHES
+        last = min(first + per_job, (wave + 1) * WAVE_BATCHES, n_batches)
+        batches = pending.filter((F.col("wave") == wave) & F.col("batch").between(first, last - 1)).select(
+            "review_id", "title", "text", (F.col("batch") - first).cast("int").alias("task")
         )
-        if max_tasks:
-            wave = wave.coalesce(max_tasks)
-        translated = wave.mapInPandas(_translate_frame(translator), out_schema).withColumn(
-            "cached_at", F.current_timestamp()
+        translated = (
+            batches.repartitionById(last - first, "task")
+            .mapInPandas(_translate_frame(translator), "review_id string, title_en string, text_en string")
+            .withColumn("cached_at", F.current_timestamp())
         )
-        translated.select(*MEMO_COLUMNS).write.mode("append").parquet(f"{memo_dir}/entries")
-        done += min(last * batch_size, n) - first * batch_size
-    return done
+        # This commit algorithm makes a task's file visible when the task ends, not when the job does.
+        translated.select(*MEMO_COLUMNS).write.mode("append").option(
+            "mapreduce.fileoutputcommitter.algorithm.version", "2"
+        ).parquet(fresh)
+        first = last
+    small = spark.read.schema(MEMO_SCHEMA).parquet(fresh)
+    small.coalesce(spark.sparkContext.defaultParallelism).write.mode("append").parquet(f"{memo_dir}/{ENTRIES}")
+    delete_path(spark, fresh)
+    return min(n_batches * batch_size, n)
 
 
 def read_saved_entries(spark: SparkSession, memo_dir: str) -> DataFrame:
-    """Entries appended by earlier runs (empty when none were written)."""
-    try:
-        return spark.read.schema(MEMO_SCHEMA).parquet(f"{memo_dir}/entries")
-    except Exception as exc:  # an absent memo is an empty memo
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], MEMO_SCHEMA)
-        raise
+    """Entries saved by earlier runs, interrupted ones included (empty when none were written)."""
+    paths = [p for p in (f"{memo_dir}/{ENTRIES}", f"{memo_dir}/{FRESH}") if path_exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], MEMO_SCHEMA)
+    return spark.read.schema(MEMO_SCHEMA).option("recursiveFileLookup", True).parquet(*paths)
 
 
 def resolve_translations(reviews: DataFrame, lookup: DataFrame, memo: DataFrame) -> DataFrame:
@@ -247,16 +257,17 @@ def translate_reviews(
     translator: Translator = keep_original,
     batch_size: int = DEFAULT_BATCH,
     max_tasks: int | None = None,
-    batches_per_job: int | None = None,
 ) -> tuple[DataFrame, int]:
-    """Append `route`, `title_en` and `text_en` to review rows; returns (rows, ids translated now)."""
+    """Append `route`, `title_en` and `text_en` to review rows; returns (rows, ids translated now).
+
+    A route says how the landed memo `base_memo` covers a review, so it stays the same when a rerun
+    finds the translations of an earlier run saved in `memo_dir`.
+    """
     saved = translation_memo(base_memo, read_saved_entries(spark, memo_dir))
     lookup_path = f"{memo_dir}/_lookup/{uuid.uuid4().hex}"
-    cache_lookup(reviews, saved).write.mode("overwrite").parquet(lookup_path)
+    cache_lookup(reviews, translation_memo(base_memo)).write.parquet(lookup_path)
     lookup = spark.read.parquet(lookup_path)
-    n = translate_misses(
-        spark, lookup, saved, translator, memo_dir, batch_size, batches_per_job=batches_per_job, max_tasks=max_tasks
-    )
+    n = translate_misses(spark, lookup, saved, translator, memo_dir, batch_size, max_tasks=max_tasks)
     memo = translation_memo(base_memo, read_saved_entries(spark, memo_dir))
     return resolve_translations(reviews, lookup, memo), n
 
@@ -265,8 +276,7 @@ def route_summary(staged_reviews: DataFrame) -> DataFrame:
     """Per review language: staged rows and how their English text was obtained.
 
     `from_memo` rows reuse an earlier translation, `english_original` rows were
-    written in English, `translated` rows went to the translator in the run that
-    staged them.
+    written in English, `translated` rows went to the translator.
     One global grouping by language, partial per partition.
     """
     route = F.col("route")

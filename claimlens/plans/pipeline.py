@@ -120,15 +120,13 @@ def run_etl(
     translator: T.Translator = T.keep_original,
     batch_size: int = T.DEFAULT_BATCH,
     max_translate_tasks: int | None = None,
-    translate_batches_per_job: int | None = None,
 ) -> EtlTables:
     """Run extract, stage and load; write every stage's table under `out`.
 
     Raises `EmptyStageError` when no product or review survives staging. When
     extraction finds no review, the previous raw review table is kept.
-    Translation settings: `translator` and its `batch_size`; at most
-    `max_translate_tasks` tasks call the translator at once; the memo is saved
-    after every `translate_batches_per_job` batches (default: 64 per core).
+    Translation settings: `translator` and its `batch_size`, after which the
+    memo is saved; at most `max_translate_tasks` tasks call the translator at once.
     """
     out = out or default_output(spark, base)
     landed = Landed(spark, base)
@@ -159,7 +157,7 @@ def run_etl(
     start = time.perf_counter()
     translated, n_new = T.translate_reviews(
         spark, derived, landed.table("translation_cache"), out.memo_dir, translator, batch_size,
-        max_tasks=max_translate_tasks, batches_per_job=translate_batches_per_job,
+        max_tasks=max_translate_tasks,
     )
     log.info("translation step in %.1fs", time.perf_counter() - start)
     stg_reviews = translated.select(*R.RAW_REVIEW_COLUMNS, *STAGED_REVIEW_APPENDED, "route", *R.ORDER_COLUMNS)

@@ -8,6 +8,7 @@ package is zipped once into the session's work folder and added with
 
 from __future__ import annotations
 
+import io
 import os
 import zipfile
 
@@ -25,18 +26,17 @@ def ship_package(spark: SparkSession) -> None:
     if key in _shipped:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target_dir = work_dir(spark)
-    if "://" in target_dir and not target_dir.startswith("file:"):
-        local_dir = os.path.join(os.getcwd(), ".claimlens_ship")
-    else:
-        local_dir = target_dir.replace("file:", "")
-    os.makedirs(local_dir, exist_ok=True)
-    archive = os.path.join(local_dir, f"claimlens-{key}.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as z:
         for dirpath, _, files in os.walk(root):
             for f in files:
-                if f.endswith(".py"):
+                if f.endswith((".py", ".sql")):
                     full = os.path.join(dirpath, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(root)))
-    sc.addPyFile(archive)
+    path = sc._jvm.org.apache.hadoop.fs.Path(f"{work_dir(spark)}/claimlens-{key}.zip")
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path)
+    out.write(content.getvalue())
+    out.close()
+    sc.addPyFile(fs.makeQualified(path).toString())
     _shipped.add(key)

@@ -32,8 +32,7 @@ def work_dir(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
     if not path:
-        # Without a checkpoint folder, derived tables go beside the session's table warehouse.
-        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_claimlens_work"
+        raise ValueError(f"set {WORK_DIR_CONF} to a folder that all executors share")
     return path.rstrip("/")
 
 
@@ -73,12 +72,32 @@ def input_fingerprint(spark: SparkSession, base: str) -> str:
     return h.hexdigest()[:16]
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path and its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _file_system(spark, path)
+    return fs.exists(p)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it is absent."""
+    p, fs = _file_system(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a table that the caller wrote in this run."""
+    p, fs = _file_system(spark, path)
+    fs.delete(p, True)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a completed Parquet table (with its `_SUCCESS` marker) is at `path`."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(conf).exists(p)
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -7,6 +7,7 @@ import json
 from datetime import datetime
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from claimlens.functions.text import date_parts, locale_parts
@@ -184,8 +185,7 @@ def test_translation_routes_memo_and_rerun(spark, work):
     assert n == 2
     again, n2 = T.translate_reviews(spark, reviews, _memo(spark), memo_dir, _upper())
     assert n2 == 0
-    again_rows = {(r.review_id, r.pos_product): (r.title_en, r.text_en) for r in again.collect()}
-    assert again_rows == {k: v[1:] for k, v in got.items()}
+    assert {(r.review_id, r.pos_product): (r.route, r.title_en, r.text_en) for r in again.collect()} == got
 
 
 def test_translation_resumes_after_interruption(spark, work):
@@ -211,6 +211,32 @@ def test_translation_resumes_after_interruption(spark, work):
     assert entries == 7
 
 
+def test_finished_batches_outlive_a_failed_job(spark, work):
+    """Every batch but one is translated before the service of this made-up translator fails."""
+    import uuid
+
+    memo_dir = f"{work}/memo-{uuid.uuid4().hex}"
+    rows = [(f"id{i:03d}", f"t{i}", f"x{i}", T.MISS) for i in range(30)]
+    lookup = spark.createDataFrame(rows, "review_id string, title string, text string, status string")
+    none = spark.createDataFrame([], T.MEMO_SCHEMA)
+
+    def failing(texts: pd.Series) -> pd.Series:
+        import time
+
+        if "t7" in set(texts):
+            time.sleep(5)
+            raise RuntimeError("service not available")
+        return texts.str.upper()
+
+    with pytest.raises(Exception, match="service not available"):
+        T.translate_misses(spark, lookup, none, failing, memo_dir, batch_size=3)
+    saved = {r.review_id for r in T.read_saved_entries(spark, memo_dir).collect()}
+    assert 15 <= len(saved) <= 27 and "id007" not in saved
+    again = T.translate_misses(spark, lookup, T.translation_memo(T.read_saved_entries(spark, memo_dir)), _upper(), memo_dir, 3)
+    assert again == 30 - len(saved)
+    assert sorted(r.review_id for r in T.read_saved_entries(spark, memo_dir).collect()) == [r[0] for r in rows]
+
+
 def test_paced_translator_takes_its_time_and_keeps_results():
     import time
 

@@ -86,7 +86,7 @@ def landed_pages(review_pages: DataFrame) -> DataFrame:
     )
     return (
         parsed.groupBy(*keys)
-        .agg(F.max_by("reviews", "fetched_at").alias("reviews"))
+        .agg(F.max_by("reviews", "fetched_at").alias("reviews"), F.max("fetched_at").alias("fetched_at"))
         .withColumn("n_reviews", F.when(F.col("reviews").isNull(), 0).otherwise(F.size("reviews")).cast("int"))
     )
 
@@ -124,7 +124,7 @@ def review_elements(pages: DataFrame) -> DataFrame:
     Per-product columns joined onto the pages (such as `pos_product`) are
     carried along.
     """
-    carried = [c for c in pages.columns if c not in ("reviews", "n_reviews", "page_no", "queried_product_id")]
+    carried = [c for c in pages.columns if c not in ("reviews", "n_reviews", "fetched_at", "page_no", "queried_product_id")]
     return pages.select(
         "queried_product_id", *carried, "page_no", F.posexplode("reviews").alias("pos", "review")
     ).withColumn("pos", F.col("pos").cast("int"))

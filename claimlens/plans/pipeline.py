@@ -20,8 +20,10 @@ from claimlens.operators import pages as P
 from claimlens.operators import reviews as R
 from claimlens.operators import staging as S
 from claimlens.operators import translation as T
+from claimlens.operators import validation
 from claimlens.operators import warehouse as W
 from claimlens.rules import CodeLabels, FeatureRules, load_code_labels, load_feature_rules
+from claimlens.sources.scratch import Scratch
 from claimlens.sources.tables import input_fingerprint, read_landed, table_exists, work_dir
 
 log = logging.getLogger("claimlens")
@@ -113,6 +115,14 @@ def _any_review(pages: DataFrame, worklist: DataFrame) -> bool:
     return kept.filter(F.col("n_reviews") > 0).limit(1).count() > 0
 
 
+def write_defects(landed: Landed, scratch: Scratch, fail_on=()) -> DataFrame:
+    """Write the defects of the landed review pages; raise `DefectError` if one has a reason in `fail_on`."""
+    defects = scratch.save(validation.review_defects(landed.table("review_pages")))
+    log.info("defects of landed review pages: %d", defects.count())
+    validation.refuse(defects, fail_on)
+    return defects
+
+
 def run_etl(
     spark: SparkSession,
     base: str,
@@ -120,6 +130,7 @@ def run_etl(
     translator: T.Translator = T.keep_original,
     batch_size: int = T.DEFAULT_BATCH,
     max_translate_tasks: int | None = None,
+    fail_on=(),
 ) -> EtlTables:
     """Run extract, stage and load; write every stage's table under `out`.
 
@@ -127,6 +138,8 @@ def run_etl(
     extraction finds no review, the previous raw review table is kept.
     Translation settings: `translator` and its `batch_size`, after which the
     memo is saved; at most `max_translate_tasks` tasks call the translator at once.
+    With `fail_on`, reasons of `validation`, the run stops before staging if a
+    landed review page has such a defect.
     """
     out = out or default_output(spark, base)
     landed = Landed(spark, base)
@@ -144,6 +157,8 @@ def run_etl(
         log.warning("no review extracted; keeping the previous raw review table")
         reviews = spark.read.parquet(out.path("raw_reviews"))
 
+    if fail_on:
+        write_defects(landed, Scratch(spark, "review-defects"), fail_on)
     staged = S.stage_products(products, rules)
     if staged.isEmpty():
         raise S.EmptyStageError("no product survived staging")

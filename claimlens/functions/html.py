@@ -10,6 +10,9 @@ hundred kilobytes.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5, name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +22,10 @@ from claimlens.functions.text import WS, ci, collapse_ws, json_unescape, strip,
 _HIDDEN = r"(?is)<!--.*?-->|<(script|style)\b[^>]*+>.*?</\1\s*>|<(?:script|style)\b[^>]*+>.*"
 # What stands for hidden markup: a tag, so that it parts text nodes without adding a character.
 _NOTHING = "<i>"
+# The rest of a tag after its name: a quoted attribute value may hold any character, ">" included.
+_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+>"""
 # A tag, a doctype or a processing instruction.
-_TAG = r"<[!/?]?[A-Za-z][^>]*+>|<![^>]*+>"
+_TAG = rf"<[!/?]?[A-Za-z]{_TAG_REST}|<![^>]*+>"
 
 # A rating badge such as "4,5 (120)": decimal, optional space, count in parentheses.
 RATING_BADGE = uni(r"([0-9]+[.,][0-9]+)\s*\(([0-9]+)\)")
@@ -35,7 +40,11 @@ BUILT_IN = ci(r"incasso|built.in|integrat|scomparsa")
 
 ENERGY_ICON = r"ENERGY_CLASS_ICON_\d+_([A-G])\."
 ENERGY_ALT = uni(r"[Ee]tichetta\s+energetica\s+([A-G])\b")
-_IMG_ALT = r"(?i)<img\b[^>]*?\salt\s*=\s*(?:\"([^\"]*+)\"|'([^']*+)')"
+# The alt text of an image, past any other attributes.
+_IMG_ALT = (
+    r"""(?i)<img\b(?:\s*+(?!alt\s*+=)[^\s>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+)*+"""
+    r"""\s*+alt\s*+=\s*+(?:"([^"]*+)"|'([^']*+)')"""
+)
 
 # The string literal of each embedded Next.js chunk; it ends at the first unescaped quote.
 PAYLOAD_CHUNK = r'self\.__next_f\.push\(\[1,"([^"\\]*+(?:\\.[^"\\]*+)*+)"\]\)'
@@ -44,9 +53,25 @@ HIGHLIGHTS_START = r'"highlights"\s*:\s*\['
 HEADLINE_TEXT = r'(?s)"headline"\s*:\s*\{\s*"footnoteDataArray"\s*:.*?"text"\s*:\s*"([^"]*+)'
 
 
+def _named_characters() -> Column:
+    """The characters of HTML5's entity names that the entity decoder, which knows HTML4's, lacks.
+
+    Those with a meaning in markup keep an HTML4 name, so that the decoder handles them last.
+    """
+    safe = {c: f"&{n};" for n, c in (("amp", "&"), ("lt", "<"), ("gt", ">"), ("quot", '"'))}
+    names = {n[:-1]: safe.get(c, c) for n, c in html5.items() if n[-1] == ";" and n[:-1] not in name2codepoint}
+    return F.from_json(F.lit(json.dumps(names)), "map<string,string>")
+
+
 def _visible(html: Column) -> Column:
-    """The HTML without its hidden markup."""
-    return F.regexp_replace(html, _HIDDEN, _NOTHING)
+    """The HTML without its hidden markup; characters that only HTML5 names are decoded."""
+    shown = F.regexp_replace(html, _HIDDEN, _NOTHING)
+    names = F.array_distinct(F.regexp_extract_all(shown, F.lit("&([A-Za-z][A-Za-z0-9]*+);"), 1))
+    known = _named_characters()
+    return F.aggregate(
+        F.filter(names, lambda n: F.map_contains_key(known, n)), shown,
+        lambda text, n: F.replace(text, F.concat(F.lit("&"), n, F.lit(";")), F.try_element_at(known, n)),
+    )
 
 
 def _text_nodes(visible: Column) -> Column:
@@ -67,7 +92,7 @@ def is_discontinued(text: Column) -> Column:
 
 def product_name(html: Column) -> Column:
     """Text of the first h1, nodes fused without separator, rating badges removed."""
-    h1 = F.regexp_extract(_visible(html), r"(?is)<h1\b[^>]*+>(.*?)</h1\s*>", 1)
+    h1 = F.regexp_extract(_visible(html), rf"(?is)<h1\b{_TAG_REST}(.*?)</h1\s*>", 1)
     fused = F.array_join(_text_nodes(h1), "")
     return strip(F.regexp_replace(fused, _BADGE_IN_NAME, ""))
 

@@ -135,3 +135,21 @@ def test_sitemap_matches_rank_and_dedup(spark):
         "ABCD123456": (h + "serie-2/ABCD123456", 1, 2),
         "abcd123456": (h + "x/abcd123456", 3, 1),
     }
+
+
+def test_markup_inside_attributes_and_html5_names(spark):
+    # Made-up pages: ">" and "=" inside quoted values, a stray quote, and entities that only HTML5 names.
+    html = (
+        """<h1 title='x > y' data-a="b=c>d">Serie 4<span data-x="1>2"> Uno &check;</span></h1><p class=it's>a &amp;check; b &LT;i&GT;</p>"""
+        """<img hidden src="a>b.png" title="no alt='Etichetta energetica A'" alt="5 > 4, Etichetta energetica C"><b>&apos;don't&apos;</b>"""
+    )
+    row = _pages(spark, html)
+    assert row.text == "Serie 4 Uno \u2713 a &check; b <i> 'don't'"
+    assert row.name == "Serie 4Uno \u2713"
+    assert row.energy == "C"
+
+
+def _pages(spark, html):
+    page = F.col("html")
+    columns = H.visible_text(page).alias("text"), H.product_name(page).alias("name"), H.energy_class(page).alias("energy")
+    return spark.createDataFrame([(html,)], "html string").select(*columns).first()

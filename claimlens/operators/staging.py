@@ -163,10 +163,17 @@ def encode_categories(labels: CodeLabels) -> dict[str, Column]:
     }
 
 
-def derive_review_columns(reviews: DataFrame, labels: CodeLabels) -> DataFrame:
-    """Append language, country, encoded answers and date parts to raw review rows."""
+def derive_review_columns(reviews: DataFrame, labels: CodeLabels, strict_dates: bool = False) -> DataFrame:
+    """Append language, country, encoded answers and date parts to raw review rows.
+
+    A date that cannot be read has null parts; with `strict_dates` it fails the job. Blank dates are no error.
+    """
     lang, country = locale_parts(F.col("locale"))
     parts = date_parts(F.col("date"))
+    if strict_dates:
+        unreadable = parts["year"].isNull() & (strip(F.col("date")) != "")
+        error = F.raise_error(F.concat(F.lit("unreadable review date: "), "date")).cast("int")
+        parts["year"] = F.when(unreadable, error).otherwise(parts["year"])
     enc = encode_categories(labels)
     return reviews.select(
         "*",

@@ -8,6 +8,7 @@ never in file order.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import time
 import uuid
@@ -24,7 +25,7 @@ from claimlens.operators import validation
 from claimlens.operators import warehouse as W
 from claimlens.rules import CodeLabels, FeatureRules, load_code_labels, load_feature_rules
 from claimlens.sources.scratch import Scratch
-from claimlens.sources.tables import input_fingerprint, read_landed, table_exists, work_dir
+from claimlens.sources.tables import child_names, input_fingerprint, modified_at, read_landed, table_exists, work_dir
 
 log = logging.getLogger("claimlens")
 
@@ -66,8 +67,25 @@ class EtlTables:
 
 
 def default_output(spark: SparkSession, base: str) -> EtlTables:
-    """Output folder for a landed folder: `<work dir>/claimlens/<input fingerprint>`."""
-    return EtlTables(f"{work_dir(spark)}/claimlens/{input_fingerprint(spark, base)}")
+    """Output folder of a landed folder's present tables: `<work dir>/claimlens/<its path>/<input fingerprint>`.
+
+    Runs over later crawls in the same landed folder lie beside each other.
+    """
+    place = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+    return EtlTables(f"{work_dir(spark)}/claimlens/{place}/{input_fingerprint(spark, base)}")
+
+
+def new_output(spark: SparkSession, base: str) -> EtlTables:
+    """A new folder beside the default one, for single steps that must not touch a finished run's tables."""
+    return EtlTables(f"{default_output(spark, base).root}-{uuid.uuid4().hex[:12]}")
+
+
+def previous_raw_reviews(spark: SparkSession, out: EtlTables) -> str | None:
+    """The newest raw review table of `out` or of the runs beside it."""
+    beside = out.root.rsplit("/", 1)[0]
+    found = {f"{beside}/{run}/raw_reviews" for run in child_names(spark, beside)} | {out.path("raw_reviews")}
+    found = [p for p in found if table_exists(spark, p)]
+    return max(found, key=lambda p: modified_at(spark, f"{p}/_SUCCESS"), default=None)
 
 
 # ---------------------------------------------------------------------------
@@ -123,6 +141,40 @@ def write_defects(landed: Landed, scratch: Scratch, fail_on=()) -> DataFrame:
     return defects
 
 
+def write_raw_products(landed: Landed, out: EtlTables) -> DataFrame:
+    """Write the raw product table and log its size."""
+    products = _write(raw_products(landed), out.path("raw_products"))
+    log.info("extracted products: %d", products.count())
+    return products
+
+
+def write_raw_reviews(landed: Landed, out: EtlTables, products: DataFrame) -> DataFrame:
+    """Write the raw review table of `products`; when there is no review, keep the one of the run before.
+
+    A crawl without any review is a failed one: the landed folder's earlier reviews are worth more.
+    """
+    spark = landed.spark
+    pages = _write(R.landed_pages(landed.table("review_pages")), out.path("review_pages_latest"))
+    worklist = P.review_worklist(products)
+    if not _any_review(pages, worklist) and (previous := previous_raw_reviews(spark, out)):
+        log.warning("no review extracted; keeping the raw review table %s", previous)
+        kept = spark.read.parquet(previous)
+        return kept if previous == out.path("raw_reviews") else _write(kept, out.path("raw_reviews"))
+    return _write(R.extract_reviews(worklist, None, pages=pages), out.path("raw_reviews"))
+
+
+def write_staged_products(landed: Landed, out: EtlTables, products: DataFrame) -> DataFrame:
+    """Write the staged products and log how common each feature is; raise `EmptyStageError` when there are none."""
+    rules = landed.rules()
+    staged = _write(S.stage_products(products, rules), out.path("stg_products"))
+    if staged.isEmpty():
+        raise S.EmptyStageError("no product survived staging")
+    prevalence = _write(S.feature_prevalence(staged, rules), out.path("feature_prevalence"))
+    for row in prevalence.orderBy("feature_pos").toLocalIterator():
+        log.info("feature %s: %d of %d active products (%d%%)", row["feature"], row["n"], row["n_active"], row["pct"])
+    return staged
+
+
 def run_etl(
     spark: SparkSession,
     base: str,
@@ -131,6 +183,7 @@ def run_etl(
     batch_size: int = T.DEFAULT_BATCH,
     max_translate_tasks: int | None = None,
     fail_on=(),
+    strict_dates: bool = False,
 ) -> EtlTables:
     """Run extract, stage and load; write every stage's table under `out`.
 
@@ -139,36 +192,19 @@ def run_etl(
     Translation settings: `translator` and its `batch_size`, after which the
     memo is saved; at most `max_translate_tasks` tasks call the translator at once.
     With `fail_on`, reasons of `validation`, the run stops before staging if a
-    landed review page has such a defect.
+    landed review page has such a defect. `strict_dates` makes it fail on a
+    review date that cannot be read, instead of leaving its parts empty.
     """
     out = out or default_output(spark, base)
     landed = Landed(spark, base)
-    rules, labels = landed.rules(), landed.labels()
-
-    products = _write(raw_products(landed), out.path("raw_products"))
-    log.info("extracted products: %d", products.count())
-
-    pages = _write(R.landed_pages(landed.table("review_pages")), out.path("review_pages_latest"))
-    worklist = P.review_worklist(products)
-    reviews = R.extract_reviews(worklist, None, pages=pages)
-    if _any_review(pages, worklist) or not table_exists(spark, out.path("raw_reviews")):
-        reviews = _write(reviews, out.path("raw_reviews"))
-    else:
-        log.warning("no review extracted; keeping the previous raw review table")
-        reviews = spark.read.parquet(out.path("raw_reviews"))
-
+    products = write_raw_products(landed, out)
+    reviews = write_raw_reviews(landed, out, products)
     if fail_on:
         write_defects(landed, Scratch(spark, "review-defects"), fail_on)
-    staged = S.stage_products(products, rules)
-    if staged.isEmpty():
-        raise S.EmptyStageError("no product survived staging")
-    staged = _write(staged, out.path("stg_products"))
-    prevalence = _write(S.feature_prevalence(staged, rules), out.path("feature_prevalence"))
-    for row in prevalence.orderBy("feature_pos").toLocalIterator():
-        log.info("feature %s: %d of %d active products (%d%%)", row["feature"], row["n"], row["n_active"], row["pct"])
+    staged = write_staged_products(landed, out, products)
 
     in_catalog = S.reviews_in_catalog(reviews, staged)
-    derived = S.derive_review_columns(in_catalog, labels)
+    derived = S.derive_review_columns(in_catalog, landed.labels(), strict_dates)
     start = time.perf_counter()
     translated, n_new = T.translate_reviews(
         spark, derived, landed.table("translation_cache"), out.memo_dir, translator, batch_size,

@@ -112,8 +112,9 @@ def page_claims(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extract_products(spark: SparkSession, base: str) -> DataFrame:
-    """Raw product table: one row per catalog code with a landed page, in sitemap order."""
-    return PL.raw_products(_landed(spark, base)).orderBy("pos").select(*P.PRODUCT_COLUMNS)
+    """Write the raw product table, one row per catalog code with a landed page, and return it in sitemap order."""
+    written = PL.write_raw_products(_landed(spark, base), PL.new_output(spark, base))
+    return written.orderBy("pos").select(*P.PRODUCT_COLUMNS)
 
 
 def review_worklist(spark: SparkSession, base: str) -> DataFrame:
@@ -204,8 +205,10 @@ def reviews_for_products(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extract_reviews(spark: SparkSession, base: str) -> DataFrame:
-    """Raw review table, in worklist, page and position order."""
-    return PL.raw_reviews(_landed(spark, base)).orderBy(*R.ORDER_COLUMNS).select(*R.RAW_REVIEW_COLUMNS)
+    """Write the raw review table, and return it in worklist, page and position order."""
+    landed = _landed(spark, base)
+    written = PL.write_raw_reviews(landed, PL.new_output(spark, base), PL.raw_products(landed))
+    return written.orderBy(*R.ORDER_COLUMNS).select(*R.RAW_REVIEW_COLUMNS)
 
 
 def distinct_reviews(spark: SparkSession, base: str) -> DataFrame:
@@ -262,9 +265,10 @@ def feature_evidence(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stage_products(spark: SparkSession, base: str) -> DataFrame:
+    """Write the staged products, and return them in sitemap order; fails when none is left."""
     landed = _landed(spark, base)
-    cols = S.staged_product_columns(landed.rules())
-    return PL.staged_products(landed).orderBy("pos").select(*cols)
+    written = PL.write_staged_products(landed, PL.new_output(spark, base), PL.raw_products(landed))
+    return written.orderBy("pos").select(*S.staged_product_columns(landed.rules()))
 
 
 def active_products(spark: SparkSession, base: str) -> DataFrame:

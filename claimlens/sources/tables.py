@@ -89,6 +89,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder was last changed, in milliseconds."""
+    p, fs = _file_system(spark, path)
+    return fs.getFileStatus(p).getModificationTime()
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a table that the caller wrote in this run."""
     p, fs = _file_system(spark, path)

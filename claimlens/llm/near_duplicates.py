@@ -13,6 +13,12 @@ beside it. In each region of an order (documents that share a prefix), all are
 therefore also compared with the one that shares regions with the most others:
 the original shares them with nearly all of its copies.
 
+Neither finds every pair where many documents share a template. An exact search
+therefore follows: two sets that agree enough must share one of the rarest shingles
+of each, so documents of different groups that share such a shingle are compared too.
+How rare a shingle is only matters for speed; any order that all documents share finds
+all pairs.
+
 Candidates are compared on full sets in two passes; the second leaves out those
 that the first has already joined, which changes no component and keeps the
 comparisons in proportion to a group's size.
@@ -31,6 +37,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +52,8 @@ REGION_BYTES = 3
 NEIGHBOURS = 3
 #: How far below the threshold an estimated similarity may lie before the pair is left out: over four deviations.
 SLACK = 0.13
+#: Counters that tell common shingles from rare ones; each counts all shingles whose hash ends alike.
+COUNTERS = 1 << 16
 
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -75,8 +84,35 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return (mix(np.stack(lowest, axis=1)) >> np.uint64(56)).astype(np.uint8)
 
 
-def document_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, n_shingles, set_a, set_b, signature): each text's set size, fingerprint and signature."""
+def shingle_counts(docs: DataFrame, shingle_words: int) -> np.ndarray:
+    """How many documents' shingles fall to each of COUNTERS counters, over all texts."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, _, block in text_blocks(batch.column(0)):
+                for found in shingle_sets(block, shingle_words):
+                    total += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["counter", "n"])
+
+    found = docs.select(F.col("text").cast("string")).mapInArrow(counts, "counter long, n long")
+    out = np.zeros(COUNTERS, np.int64)
+    for row in found.groupBy("counter").agg(F.sum("n").alias("n")).collect():
+        out[row.counter] = row.n
+    return out
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles of a set of which one must be among those of any set that agrees by `percent` or more."""
+    needed = -(-len(shingles) * percent // 100)
+    order = np.lexsort((shingles, counts[(shingles % np.uint64(COUNTERS)).astype(np.int64)]))
+    return shingles[order[: len(shingles) - needed + 1]]
+
+
+def document_sets(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """(doc_id, n_shingles, set_a, set_b, signature, rare): each text's set size, fingerprint, signature and rarest shingles."""
+    common = shingle_counts(docs, shingle_words)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,6 +120,7 @@ def document_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
                 found = shingle_sets(block, shingle_words)
                 rows = iter(signatures(found))
                 total = lambda f: pa.array(np.array([f(s).sum(dtype=np.uint64) for s in found], np.uint64).view(np.int64))
+                rare = [rarest(s, common, percent).view(np.int64) if len(s) else s.view(np.int64) for s in found]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(i, j - i),
@@ -91,15 +128,34 @@ def document_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
                         total(lambda s: s),
                         total(mix),
                         pa.array([next(rows).tobytes() if len(s) else None for s in found], pa.binary()),
+                        pa.ListArray.from_arrays(np.cumsum([0, *map(len, rare)]).astype(np.int32), np.concatenate(rare)),
                     ],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "signature"],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "signature", "rare"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        sets, "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
+        sets, "doc_id long, n_shingles long, set_a long, set_b long, signature binary, rare array<long>"
     )
 
 
+def sharing_rare_shingles(sets: DataFrame, components: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """(a, b): documents of different components that share one of their rarest shingles and may be alike by size.
+
+    Most rare shingles occur in one component only and are left out before anything is paired.
+    """
+    placed = sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.col("n_shingles").alias("n"), F.coalesce("component", "doc_id").alias("component"),
+        F.explode("rare").alias("shingle"),
+    )
+    ends = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    shared = scratch.save(ends.where("low != high").select("shingle"))
+    members = scratch.save(placed.join(shared, "shingle", "left_semi"))
+    scratch.drop(shared)
+    side = lambda s: members.select("shingle", F.col("doc_id").alias(s), F.col("n").alias(f"n{s}"), F.col("component").alias(f"c{s}"))
+    fits = f"a < b and ca != cb and 100 * least(na, nb) >= {percent} * greatest(na, nb)"
+    return side("a").join(side("b"), "shingle").where(fits).select("a", "b")
+
+
 def forest_neighbours(orders: DataFrame) -> DataFrame:
     """(a, b): documents beside each other in a sorted order that share a region.
 
@@ -195,11 +251,11 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, shingle_words: int = 5, p
     Documents are linked when their sets share `percent` or more of their
     union; a component's id is the smallest doc_id that links reach.
     """
-    sets = scratch.save(document_sets(docs, shingle_words))
+    sets = scratch.save(document_sets(docs, shingle_words, percent))
     alike = scratch.save(sets.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first")))
     firsts = scratch.save(
         sets.join(alike.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-        .select("doc_id", "n_shingles", "signature")
+        .select("doc_id", "n_shingles", "signature", "rare")
         .dropDuplicates(["doc_id"])
     )
     twice = F.concat("signature", "signature")
@@ -214,11 +270,15 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, shingle_words: int = 5, p
     nearest = beside.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = scratch.save(confirmed_links(central.union(nearest).distinct(), docs, shingle_words, percent))
     joined = scratch.save(connected_components(links, scratch))
-    # Second pass: what is left between different components.
+    scratch.drop(central)
+    # Second pass: what is left between different components, and what the forest has missed.
     side = lambda at: joined.select(F.col("node").alias(at), F.col("component").alias(f"c{at}"))
     left = beside.join(side("a"), "a", "left").join(side("b"), "b", "left").where("coalesce(ca, a) != coalesce(cb, b)")
-    more = confirmed_links(left.select("a", "b").join(nearest, ["a", "b"], "left_anti"), docs, shingle_words, percent)
-    found = scratch.save(connected_components(scratch.save(links.union(more)), scratch))
+    left = left.select("a", "b").join(nearest, ["a", "b"], "left_anti")
+    missed = likely_pairs(sharing_rare_shingles(firsts, joined, percent, scratch).distinct(), firsts, percent)
+    more = scratch.save(confirmed_links(left.union(missed).distinct(), docs, shingle_words, percent))
+    scratch.drop(beside)
+    found = scratch.save(connected_components(links.union(more), scratch))
 
     firsts = alike.join(found, alike["first"] == found["node"], "left").select(
         "set_a", "set_b", F.coalesce("component", "first").alias("component_id")
@@ -228,14 +288,35 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, shingle_words: int = 5, p
     )
 
 
-def one_of_each(docs: DataFrame, scratch: Scratch, **options) -> DataFrame:
+def numbered_rows(docs: DataFrame, scratch: Scratch, stored: bool) -> DataFrame:
+    """`docs` as (key, row), with a key that tells rows apart and stays the same each time they are read.
+
+    A row of a stored table is known by its Parquet file and its place there. Other rows are stored with a number.
+    """
+    if stored:
+        try:
+            places = docs.select("_metadata.file_path", "_metadata.row_index", F.struct(*docs.columns).alias("row"))
+        except AnalysisException:
+            stored = False
+    if not stored:
+        return scratch.save(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")))
+    files = sorted(r.file_path for r in places.select("file_path").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "file long, file_path string")
+    return places.join(F.broadcast(numbers), "file_path").select(
+        (F.shiftleft("file", 40) + F.col("row_index")).alias("key"), "row"
+    )
+
+
+def one_of_each(docs: DataFrame, scratch: Scratch, stored: bool = False, **options) -> DataFrame:
     """One row of each group of near duplicates in `docs`, with all its columns as they are.
 
-    Rows are told apart by a stored key of their own, so repeated and missing
-    ids neither keep a copy nor drop another text. The row with the smallest
-    id stays, one without an id only if no other has one.
+    `stored` says that `docs` is a table as read from Parquet files, which then need not be copied.
+
+    Rows are told apart by a key of their own, so repeated and missing ids
+    neither keep a copy nor drop another text. The row with the smallest id
+    stays, one without an id only if no other has one.
     """
-    rows = scratch.save(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")))
+    rows = numbered_rows(docs, scratch, stored)
     groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"), scratch, **options)
     ids = rows.select("key", F.col("row.doc_id").alias("id"))
     first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "key"))

@@ -59,6 +59,37 @@ def test_near_duplicates_agree_with_all_pairs(spark, docs, scratch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == {i: (len(sets[i]), wanted[i]) for i in sets}
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_pairs_among_pages_of_one_template_are_found(spark, scratch, partitions):
+    """Pages made up for the test share most of their words; only the planted pairs are near enough."""
+    rng = random.Random(11)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    template = [word() for _ in range(150)]
+    pages = []
+    for i in range(4000):
+        own = [word() for _ in range(50)]
+        pages.append(template + own)
+        if i % 40 == 0:
+            copy = [*template, *own]
+            copy[rng.randrange(200)] = word()
+            copy[rng.randrange(200)] = word()
+            pages.append(copy)
+    table = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(pages)], "doc_id long, text string").repartition(partitions)
+    found = near_duplicates.near_duplicates(table, scratch, 5, 80).where("doc_id != component_id")
+    # The page after every 40th one is its copy.
+    assert {r.doc_id: r.component_id for r in found.collect()} == {41 * k + 1: 41 * k for k in range(100)}
+
+
+def test_stored_rows_are_known_by_their_place(spark, scratch, tmp_path):
+    rows = [(i % 3, f"text number {i // 2} of the table", None) for i in range(60)]
+    spark.createDataFrame(rows, "doc_id long, text string, file_path string").repartition(5).write.parquet(str(tmp_path / "t"))
+    docs = spark.read.parquet(str(tmp_path / "t"))
+    keys = [r.key for r in near_duplicates.numbered_rows(docs, scratch, True).collect()]
+    assert len(set(keys)) == 60 and not scratch._written
+    assert near_duplicates.one_of_each(docs, scratch, stored=True).count() == 30
+    assert near_duplicates.one_of_each(docs.join(docs, "doc_id", "left_semi").union(docs), scratch).count() == 30
+
+
 def test_one_document_of_each_group_stays(docs, no_docs, scratch):
     kept = near_duplicates.one_of_each(docs, scratch)
     assert kept.schema == docs.schema

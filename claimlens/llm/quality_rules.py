@@ -259,7 +259,7 @@ def document_statistics(docs: DataFrame, trees: Trees | None = None) -> DataFram
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """Documents with a quality label, `rows` at most, picked by a hash of their id.
+    """(doc_id, text, _id, _quality): documents with a quality label, `rows` at most, picked by a hash of their id.
 
     The picked labels are few enough to broadcast, so documents are read once and not shuffled.
     """
@@ -270,7 +270,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
         .orderBy(F.xxhash64("_id"), "_id")
         .limit(rows)
     )
-    return docs.join(F.broadcast(picked), docs["doc_id"] == picked["_id"])
+    return docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("_id"))
 
 
 def fit_quality_trees(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> Trees:

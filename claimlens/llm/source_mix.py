@@ -103,8 +103,10 @@ def plan_mix(
         )
     # The document on the edge is taken when that brings the source nearer to its target.
     under = edge.select("_source", (F.col("_bucket") + (2 * F.col("_left") >= F.col("_size")).cast("long")).alias("under"))
+    # Where whole passes give all the words that a source should, not even documents without words come once more.
+    more = F.col("target") > F.col("passes") * F.col("source_size")
     return plan.join(under, plan["source"].eqNullSafe(under["_source"]), "left").select(
-        "source", "source_size", "target", "passes", F.coalesce("under", F.lit(0)).alias("under")
+        "source", "source_size", "target", "passes", F.when(more, F.coalesce("under", F.lit(0))).otherwise(0).alias("under")
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = (
     "doc_id long, text string, lang string, source string, "
-    "_id long, score double, size long, hash string, component string, source_size string, passes int"
+    "_id long, _quality int, score double, size long, hash string, component string, source_size string, passes int"
 )
 
 
@@ -41,7 +41,7 @@ def docs(spark, texts):
     """The texts as documents, with a repeated row, a null id, and columns named like inner ones."""
     rows = [(i, t, ("en", "de", None)[i % 3], ("a", "b", None)[i % 3]) for i, t in enumerate(texts)]
     rows += [rows[2], (None, texts[3], None, "b")]
-    return spark.createDataFrame([(*r, i, 0.5, 7, "h", "c", "s", 1) for i, r in enumerate(rows)], SCHEMA)
+    return spark.createDataFrame([(*r, i, 1, 0.5, 7, "h", "c", "s", 1) for i, r in enumerate(rows)], SCHEMA)
 
 
 @pytest.fixture(scope="session")

@@ -146,5 +146,5 @@ def test_vectors_agree_with_all_pairs(spark, scratch, n):
 
 
 def test_schema_names_do_not_matter(spark, scratch):
-    table = spark.createDataFrame([(1, "a b c d e f g", *[None] * 9), (2, "a b c d e f g", *[None] * 9)], SCHEMA)
+    table = spark.createDataFrame([(1, "a b c d e f g", *[None] * 10), (2, "a b c d e f g", *[None] * 10)], SCHEMA)
     assert [r.doc_id for r in near_duplicates.one_of_each(table, scratch).collect()] == [1]

@@ -43,6 +43,13 @@ def test_mix_meets_targets(spark, data_dir, scratch, share):
         assert abs(taken.get(source, 0) - target) <= max(words[source]) / 2 + 1
 
 
+def test_no_document_comes_more_often_than_allowed(spark, scratch):
+    rows = [(i, "" if i % 3 else "some words here", "a" if i % 2 else "b") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = source_mix.mixed_documents(docs, scratch, total_share=2.0).groupBy("doc_id").count().collect()
+    assert {r["count"] for r in mixed} == {2} and len(mixed) == 200
+
+
 def test_mix_of_odd_rows(docs, no_docs, scratch):
     mixed = source_mix.mixed_documents(docs, scratch)
     assert mixed.schema == docs.schema

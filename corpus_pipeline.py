@@ -43,7 +43,7 @@ def quality_classifier_stage(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles agree by 80% or more."""
-    return near_duplicates.one_of_each(docs, Scratch(spark, "near-duplicates"))
+    return near_duplicates.one_of_each(docs, Scratch(spark, "near-duplicates"), stored=True)
 
 
 def source_mix_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ NEIGHBOURS = 3
 #: How far below the threshold an estimated similarity may lie before the pair is left out: over four deviations.
 SLACK = 0.13
 #: Counters that tell common shingles from rare ones; each counts all shingles whose hash ends alike.
-COUNTERS = 1 << 16
+COUNTERS = 1 << 18
 
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -91,20 +91,20 @@ def shingle_counts(docs: DataFrame, shingle_words: int) -> np.ndarray:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for _, _, block in text_blocks(batch.column(0)):
-                for found in shingle_sets(block, shingle_words):
-                    total += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                found = np.concatenate(shingle_sets(block, shingle_words))
+                total += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["counter", "n"])
 
     found = docs.select(F.col("text").cast("string")).mapInArrow(counts, "counter long, n long")
     out = np.zeros(COUNTERS, np.int64)
-    for row in found.groupBy("counter").agg(F.sum("n").alias("n")).collect():
-        out[row.counter] = row.n
+    table = found.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    out[table["counter"].to_numpy()] = table["n"].to_numpy()
     return out
 
 
 def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """The shingles of a set of which one must be among those of any set that agrees by `percent` or more."""
+    """The shingles of a set, rarest first, of which one must be among those of any set that agrees by `percent` or more."""
     needed = -(-len(shingles) * percent // 100)
     order = np.lexsort((shingles, counts[(shingles % np.uint64(COUNTERS)).astype(np.int64)]))
     return shingles[order[: len(shingles) - needed + 1]]
@@ -141,18 +141,26 @@ def document_sets(docs: DataFrame, shingle_words: int, percent: int) -> DataFram
 def sharing_rare_shingles(sets: DataFrame, components: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """(a, b): documents of different components that share one of their rarest shingles and may be alike by size.
 
-    Most rare shingles occur in one component only and are left out before anything is paired.
+    Most rare shingles occur in one component only and are left out before anything is paired. All sets hold their
+    shingles in one order, so the first that two sets share has only as many after it as may still agree: pairs for
+    which these are too few are left out as well.
     """
     placed = sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.col("n_shingles").alias("n"), F.coalesce("component", "doc_id").alias("component"),
-        F.explode("rare").alias("shingle"),
+        F.posexplode("rare").alias("place", "shingle"),
     )
     ends = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     shared = scratch.save(ends.where("low != high").select("shingle"))
     members = scratch.save(placed.join(shared, "shingle", "left_semi"))
     scratch.drop(shared)
-    side = lambda s: members.select("shingle", F.col("doc_id").alias(s), F.col("n").alias(f"n{s}"), F.col("component").alias(f"c{s}"))
-    fits = f"a < b and ca != cb and 100 * least(na, nb) >= {percent} * greatest(na, nb)"
+    side = lambda s: members.select(
+        "shingle", F.col("doc_id").alias(s), F.col("n").alias(f"n{s}"), (F.col("n") - F.col("place")).alias(f"rest{s}"),
+        F.col("component").alias(f"c{s}"),
+    )
+    fits = (
+        f"a < b and ca != cb and 100 * least(na, nb) >= {percent} * greatest(na, nb)"
+        f" and {100 + percent} * least(resta, restb) >= {percent} * (na + nb)"
+    )
     return side("a").join(side("b"), "shingle").where(fits).select("a", "b")
 
 
@@ -255,7 +263,7 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, shingle_words: int = 5, p
     alike = scratch.save(sets.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first")))
     firsts = scratch.save(
         sets.join(alike.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-        .select("doc_id", "n_shingles", "signature", "rare")
+        .select("doc_id", "n_shingles", "signature")
         .dropDuplicates(["doc_id"])
     )
     twice = F.concat("signature", "signature")
@@ -275,7 +283,8 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, shingle_words: int = 5, p
     side = lambda at: joined.select(F.col("node").alias(at), F.col("component").alias(f"c{at}"))
     left = beside.join(side("a"), "a", "left").join(side("b"), "b", "left").where("coalesce(ca, a) != coalesce(cb, b)")
     left = left.select("a", "b").join(nearest, ["a", "b"], "left_anti")
-    missed = likely_pairs(sharing_rare_shingles(firsts, joined, percent, scratch).distinct(), firsts, percent)
+    rare = sets.select("doc_id", "n_shingles", "rare").join(firsts.select("doc_id"), "doc_id", "left_semi")
+    missed = likely_pairs(sharing_rare_shingles(rare, joined, percent, scratch).distinct(), firsts, percent)
     more = scratch.save(confirmed_links(left.union(missed).distinct(), docs, shingle_words, percent))
     scratch.drop(beside)
     found = scratch.save(connected_components(links.union(more), scratch))

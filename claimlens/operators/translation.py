@@ -37,6 +37,8 @@ INDEX_BUCKETS = 4096
 # Batches, and so tasks, of one Spark job.
 WAVE_BATCHES = 4096
 BLANK_SALTS = 64
+# Ids of a batch when texts are only copied: an interruption then loses no translator's work.
+COPIED_BATCH = 5000
 
 HIT, BYPASS, MISS = "hit", "bypass", "miss"
 
@@ -267,6 +269,8 @@ def translate_reviews(
     lookup_path = f"{memo_dir}/_lookup/{uuid.uuid4().hex}"
     cache_lookup(reviews, translation_memo(base_memo)).write.parquet(lookup_path)
     lookup = spark.read.parquet(lookup_path)
+    if translator is keep_original:
+        batch_size = max(batch_size, COPIED_BATCH)
     n = translate_misses(spark, lookup, saved, translator, memo_dir, batch_size, max_tasks=max_tasks)
     memo = translation_memo(base_memo, read_saved_entries(spark, memo_dir))
     return resolve_translations(reviews, lookup, memo), n

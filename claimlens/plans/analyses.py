@@ -9,7 +9,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.operators import effects, history, mention_words, sharing, signals, validation
+from claimlens.operators import adjustment, conflicts, crawl, drivers, effects, history, mention_words
+from claimlens.operators import pages as P
+from claimlens.operators import publishing, sharing, signals
+from claimlens.operators.reviews import distinct_reviews
 from claimlens.plans import pipeline as PL
 from claimlens.sources.scratch import Scratch
 
@@ -57,3 +60,37 @@ def uncovered_claims(spark: SparkSession, base: str) -> DataFrame:
 def learn_mention_words(spark: SparkSession, base: str) -> DataFrame:
     """Per feature and language, the words that mark reviews of products advertising it."""
     return mention_words.learn_mention_words(_table(spark, base, "stg_reviews"), _table(spark, base, "stg_products"))
+
+
+def adjusted_product_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """The rating each product would have if all products had the same reviewers."""
+    return adjustment.adjusted_product_ratings(_table(spark, base, "review_fact"), Scratch(spark, "adjusted-ratings"))
+
+
+def rating_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """Per series, how much each aspect adds to what explains the overall rating."""
+    return drivers.rating_drivers(_table(spark, base, "review_fact"), _table(spark, base, "product_dim"))
+
+
+def text_rating_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Reviews whose text says the opposite of their stars."""
+    return conflicts.text_rating_conflicts(distinct_reviews(_table(spark, base, "raw_reviews")))
+
+
+def publish_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Write the reviews without anything that shows who wrote them, and return the table."""
+    scratch = Scratch(spark, "published-reviews")
+    return scratch.save(publishing.publish_reviews(_table(spark, base, "stg_reviews"), scratch))
+
+
+def crawl_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Write the list of pages that a crawler still has to fetch, and return it.
+
+    Reads the landed documents alone, as a broken crawl may not load.
+    """
+    landed = PL.Landed(spark, base)
+    plan = crawl.crawl_plan(
+        P.sitemap_product_urls(landed.table("sitemaps")), landed.table("product_pages"),
+        P.review_worklist(PL.raw_products(landed)), landed.table("review_pages"),
+    )
+    return Scratch(spark, "crawl-plan").save(plan)

@@ -53,14 +53,33 @@ def _address(host: Column, path: Column) -> Column:
     return F.concat(host, F.regexp_replace(path, "/+$", ""))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its `.` and `..` steps taken; a step above the top stays there."""
+    steps = F.split(path, "/")
+    taken = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda kept, step: F.when(step == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1))))
+        .when(step == ".", kept)
+        .otherwise(F.concat(kept, F.array(step))),
+    )
+    return F.array_join(taken, "/")
+
+
 def _link_address(target: Column, host: Column, path: Column) -> Column:
-    """The address that a link in a page of this host and path leads to; null without a link."""
+    """The address that a link in a page of this host and path leads to; null without a link.
+
+    A link may name a whole URL, a host, a path, or a path from the page's folder; one that holds only a query or a
+    fragment leads to the page's own path.
+    """
     absolute = F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).otherwise(target)
-    folder = F.when(target.startswith("/"), "").otherwise(F.regexp_replace(path, "[^/]*$", ""))
-    inside = F.concat(folder, F.regexp_replace(target, "[?#].*$", ""))
+    named = F.regexp_replace(target, "(?s)[?#].*$", "")
+    folder = F.coalesce(F.nullif(F.regexp_replace(path, "[^/]*$", ""), F.lit("")), F.lit("/"))
+    inside = F.when(named == "", path).when(named.startswith("/"), named).otherwise(F.concat(folder, named))
+    whole = absolute.rlike("^[A-Za-z][A-Za-z0-9+.-]*://")
     return F.when(
         target != "",
-        F.when(absolute.contains("://"), _address(url_host(absolute), url_path(absolute))).otherwise(_address(host, inside)),
+        F.when(whole, _address(url_host(absolute), _without_dots(url_path(absolute)))).otherwise(_address(host, _without_dots(inside))),
     )
 
 

@@ -1,4 +1,5 @@
 import re
+from urllib.parse import urljoin, urlsplit
 
 import pytest
 
@@ -113,6 +114,20 @@ def test_aliases_share_decisions(spark, scratch):
     assert nothing.count() == 0
 
 
+def test_links_lead_where_a_browser_would_go(spark):
+    links = ["?id=3", "#top", "../z", "./w", "w/", "/v?next=http://b.org/", "../../../up", "//B.org/q/../r", "https://b.org", "w/../../k#a", ".", "..", ""]
+    rows = [(f"http://h{i}.org/x/y/page", link) for i, link in enumerate(links)] + [("http://top.org", "k")]
+    pages = spark.createDataFrame([(url, f'<link rel="canonical" href="{link}">') for url, link in rows], "url string, html string")
+    wanted = set()
+    for url, link in rows:
+        whole = urljoin(url, link)
+        # Joined once more, as the steps of a whole URL's path are taken too.
+        host, path = re.match("https?://([^/?#]*)([^?#]*)", urljoin(whole, urlsplit(whole).path)).groups()
+        wanted.add((url[len("http://"):], host.lower() + path.rstrip("/")))
+    found = {tuple(r) for r in url_aliases.alias_links(pages).collect()}
+    assert found == {(a, b) for a, b in wanted if a != b} and len(found) == len(links) - 2
+
+
 def test_rules_agree_with_a_plain_version(spark, data_dir):
     found = url_aliases.filter_pages(spark, f"{data_dir}/sf0.01").collect()
     urls = {r.page_id: r.url for r in spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").collect()}

@@ -234,8 +234,12 @@ def likely_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def confirmed_links(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the similarity."""
+def confirmed_links(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int, scratch: Scratch) -> DataFrame:
+    """The pairs whose full shingle sets reach the similarity, as a stored table.
+
+    The ids of the paired documents are stored first: where they are few, Spark sees their size and picks those
+    documents as it reads, so that no other text is moved.
+    """
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -249,8 +253,15 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, shingle_words: int, perce
                 every = np.array([len(x) + len(y) for x, y in zip(left, right)]) - both
                 yield part.select([0, 1]).filter(pa.array(100 * both >= percent * every))
 
-    side = lambda at: docs.select(F.col("doc_id").cast("long").alias(at), F.col("text").cast("string").alias(f"t{at}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "ta", "tb").mapInArrow(similar, "a long, b long")
+    pairs = scratch.save(pairs)
+    paired = scratch.save(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(paired, "doc_id", "left_semi")
+    side = lambda at: texts.select(F.col("doc_id").alias(at), F.col("text").alias(f"t{at}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "ta", "tb")
+    links = scratch.save(both.mapInArrow(similar, "a long, b long"))
+    scratch.drop(paired)
+    scratch.drop(pairs)
+    return links
 
 
 def near_duplicates(docs: DataFrame, scratch: Scratch, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -276,7 +287,7 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, shingle_words: int = 5, p
 
     # First pass: the centres, and for each document one neighbour.
     nearest = beside.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = scratch.save(confirmed_links(central.union(nearest).distinct(), docs, shingle_words, percent))
+    links = confirmed_links(central.union(nearest).distinct(), docs, shingle_words, percent, scratch)
     joined = scratch.save(connected_components(links, scratch))
     scratch.drop(central)
     # Second pass: what is left between different components, and what the forest has missed.
@@ -285,7 +296,7 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, shingle_words: int = 5, p
     left = left.select("a", "b").join(nearest, ["a", "b"], "left_anti")
     rare = sets.select("doc_id", "n_shingles", "rare").join(firsts.select("doc_id"), "doc_id", "left_semi")
     missed = likely_pairs(sharing_rare_shingles(rare, joined, percent, scratch).distinct(), firsts, percent)
-    more = scratch.save(confirmed_links(left.union(missed).distinct(), docs, shingle_words, percent))
+    more = confirmed_links(left.union(missed).distinct(), docs, shingle_words, percent, scratch)
     scratch.drop(beside)
     found = scratch.save(connected_components(links.union(more), scratch))
 

@@ -1,13 +1,41 @@
 """What steps read, move and run: no more than their results need."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimlens.functions.text import date_parts
 from claimlens.operators import reviews as R
+from claimlens.plans import pipeline as PL
+from claimlens.plans import queries as Q
 
 PRODUCTS = ("sitemaps", "product_pages", "feature_rules")
 
 
+@pytest.fixture
+def landed_with(spark, data_dir, tmp_path):
+    """A landed folder that holds only the named tables."""
+
+    def copy(*names):
+        for name in names:
+            spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+        return str(tmp_path)
+
+    return copy
+
+
+def test_flags_need_no_reviews(spark, landed_with):
+    flags = Q.select_flag_columns(spark, landed_with(*PRODUCTS)).collect()
+    assert flags and [r.pos for r in flags] == list(range(1, len(flags) + 1))
+
+
+def test_a_run_goes_on_from_the_tables_of_single_queries(spark, landed_with):
+    base = landed_with(*PRODUCTS, "review_pages", "code_labels", "translation_cache")
+    raw = PL.stored_table(spark, base, "raw_reviews")
+    PL.ensure_etl(spark, base)
+    # Files that a query still reads are not written anew.
+    assert raw.count() == PL.stored_table(spark, base, "raw_reviews").count() > 0
+
+
 def test_pages_of_one_product_are_spread(spark):
     pages = spark.range(64).select(
         F.lit("A").alias("queried_product_id"), F.col("id").cast("int").alias("page_no"),

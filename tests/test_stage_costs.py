@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.text import date_parts
 from claimlens.operators import reviews as R
+from claimlens.operators import translation as T
 from claimlens.plans import pipeline as PL
 from claimlens.plans import queries as Q
 
@@ -74,3 +75,23 @@ def test_dates_are_matched_once_for_each_part(spark):
     ]
     plan = found.select("year")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp") + plan.count("RLIKE") <= 2
+
+
+def test_copies_start_no_python(spark, work, monkeypatch):
+    def unused(translator):
+        raise AssertionError("copied in Python")
+
+    monkeypatch.setattr(T, "_translate_frame", unused)
+    rows = [("a", "Gut", None, T.MISS), ("b", "  ", " Text ", T.MISS), ("c", "x", "y", T.HIT)]
+    lookup = spark.createDataFrame(rows, "review_id string, title string, text string, status string")
+    memo_dir = f"{work}/copies"
+    saved = T.translation_memo(T.read_saved_entries(spark, memo_dir))
+    assert T.translate_misses(spark, lookup, saved, T.keep_original, memo_dir) == 2
+    memo = T.translation_memo(T.read_saved_entries(spark, memo_dir))
+    assert sorted(map(tuple, memo.collect())) == [("a", "Gut", ""), ("b", "", " Text ")]
+
+
+def test_a_translation_restart_loads_no_warehouse(spark, landed_with):
+    base = landed_with(*PRODUCTS, "review_pages", "code_labels", "translation_cache")
+    assert Q.translation_resume(spark, base).count() > 0
+    assert not PL.table_exists(spark, PL.default_output(spark, base).path("review_fact"))

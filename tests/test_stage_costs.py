@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimlens.functions.text import date_parts
 from claimlens.operators import reviews as R
 from claimlens.operators import translation as T
+from claimlens.plans import analyses
 from claimlens.plans import pipeline as PL
 from claimlens.plans import queries as Q
 
@@ -29,6 +30,12 @@ def test_flags_need_no_reviews(spark, landed_with):
     assert flags and [r.pos for r in flags] == list(range(1, len(flags) + 1))
 
 
+def test_sharing_groups_need_no_translations(spark, landed_with):
+    base = landed_with("sitemaps", "product_pages", "review_pages")
+    groups = analyses.review_sharing_groups(spark, base)
+    assert groups.count() == PL.stored_table(spark, base, "raw_reviews").select("queried_product_id").distinct().count() > 0
+
+
 def test_a_run_goes_on_from_the_tables_of_single_queries(spark, landed_with):
     base = landed_with(*PRODUCTS, "review_pages", "code_labels", "translation_cache")
     raw = PL.stored_table(spark, base, "raw_reviews")

@@ -36,6 +36,11 @@ def test_sharing_groups_need_no_translations(spark, landed_with):
     assert groups.count() == PL.stored_table(spark, base, "raw_reviews").select("queried_product_id").distinct().count() > 0
 
 
+def test_conflicts_need_no_translations(spark, landed_with):
+    base = landed_with("sitemaps", "product_pages", "review_pages")
+    assert analyses.text_rating_conflicts(spark, base).count() > 0
+
+
 def test_published_reviews_need_no_translations(spark, landed_with):
     base = landed_with(*PRODUCTS, "review_pages", "code_labels")
     assert analyses.publish_reviews(spark, base).count() > 0

@@ -125,6 +125,15 @@ def test_subwords_count_in_all_training_texts(spark, ranks, scratch):
     assert scores[1] - scores[2] == pytest.approx(math.log10(29.5 / 0.5), abs=1e-4)
 
 
+def test_a_thousand_subwords_are_told_by_those_before(spark, ranks, scratch):
+    words = [line.split()[0] for line in ranks.splitlines()]
+    words = [w.decode() for w in map(base64.b64decode, words) if re.fullmatch(rb" [a-z]{6,}", w)][:1000]
+    # Made-up texts in which each word is always followed by the same one.
+    docs = spark.createDataFrame([(i, "".join(words[i:] + words[:i])) for i in range(60)], "doc_id long, text string")
+    found = text_probability.score_texts(docs, docs, ranks, scratch, train_rows=20).collect()
+    assert len(found) == 60 and all(r.score > r.base_score / 2 for r in found)
+
+
 def test_all_texts_train_the_attention_model(docs, texts, ranks):
     start = text_probability.train_attention(pa.array(texts[:2]), ranks, steps=5)
     trained = text_probability.train_on_all(start, docs, ranks)

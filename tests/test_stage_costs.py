@@ -9,6 +9,7 @@ from claimlens.operators import translation as T
 from claimlens.plans import analyses
 from claimlens.plans import pipeline as PL
 from claimlens.plans import queries as Q
+from claimlens.session import size_tasks
 
 PRODUCTS = ("sitemaps", "product_pages", "feature_rules")
 
@@ -112,3 +113,29 @@ def test_a_translation_restart_loads_no_warehouse(spark, landed_with):
     base = landed_with(*PRODUCTS, "review_pages", "code_labels", "translation_cache")
     assert Q.translation_resume(spark, base).count() > 0
     assert not PL.table_exists(spark, PL.default_output(spark, base).path("review_fact"))
+
+
+def test_responses_are_counted_without_reading_them_but_lists_of_other_things_too(spark):
+    bodies = ['{"data": {"reviews": {"reviews": %s}}}' % r for r in ("[{}, {}]", '["a", {"id": 1}]', "[]", "null")] + ["{", None]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
+    found = rows.select(R.response_size(F.col("body")).alias("n"), "i").orderBy("i").collect()
+    assert [r["n"] for r in found] == [2, 2, 0, 0, 0, 0]
+
+
+def test_a_larger_shuffle_gets_more_tasks_than_the_session_names(spark):
+    settings = {
+        "spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        size_tasks(spark)
+        pages = spark.range(2000).selectExpr(
+            "cast(id as string) queried_product_id", "0 page_no", "timestamp_seconds(id) fetched_at", "sha2(string(id), 256) body"
+        )
+        assert R.landed_pages(pages).rdd.getNumPartitions() > 8
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

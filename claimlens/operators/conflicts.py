@@ -12,6 +12,8 @@ from claimlens.operators.stats import NEGATIVE_MAX
 
 #: From here on a text is surely that of a negative review, and up to there surely not.
 SURELY, SURELY_NOT = 0.9, 0.1
+#: Words whose counts every task holds, at most; the others are joined with theirs.
+COMMON_WORDS = 100_000
 
 
 def text_rating_conflicts(reviews: DataFrame) -> DataFrame:
@@ -30,7 +32,14 @@ def text_rating_conflicts(reviews: DataFrame) -> DataFrame:
         *keys, F.explode(F.concat(F.array(F.lit("")), review_words(F.col("title"), F.col("text")))).alias("word")
     )
     counts = words.groupBy("language", "word").agg(F.sum(negative).alias("n"), F.sum(1 - negative).alias("p"))
-    others = words.join(counts, ["language", "word"]).withColumn("n", F.col("n") - negative).withColumn("p", F.col("p") - (1 - negative))
+    # A word of one review alone says nothing about it, as that review's own part is taken off.
+    counts = counts.where("word = '' or n + p > 1")
+    common = F.broadcast(counts.orderBy(F.desc(F.col("n") + F.col("p")), "language", "word").limit(COMMON_WORDS))
+    # Most words meet their counts where they are read, so only the rare ones and one row of each review are moved.
+    place = ["language", "word"]
+    rare = words.join(common, place, "left_anti").join(counts.join(common, place, "left_anti"), place)
+    others = words.join(common, place).unionByName(rare)
+    others = others.withColumn("n", F.col("n") - negative).withColumn("p", F.col("p") - (1 - negative))
     whole, known = F.col("word") == "", (F.col("word") != "") & (F.col("n") + F.col("p") > 0)
     ratio = F.log((F.col("n") + 1) / (F.col("p") + 1))
     summed = others.groupBy(*keys).agg(

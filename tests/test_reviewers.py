@@ -128,6 +128,20 @@ def test_a_text_is_judged_by_all_other_reviews(spark):
     assert next(r[4] for r in found if r[1] == "only") == 0.5
 
 
+def test_rare_words_speak_for_a_review_as_common_ones_do(spark, monkeypatch):
+    # Reviews made up for the test.
+    rng = random.Random(7)
+    words = [f"w{chr(97 + i)}" for i in range(20)]
+    rows = [(0, 0, i, "p", f"r{i}", rng.choice(["it_IT", "en_GB"]), rng.choice([1, 5]), "", " ".join(rng.choices(words, k=4))) for i in range(60)]
+    schema = "pos_product int, page_no int, pos int, queried_product_id string, review_id string, locale string, rating int, title string, text string"
+    reviews = spark.createDataFrame(rows, schema)
+    found = []
+    for most in (conflicts.COMMON_WORDS, 5):
+        monkeypatch.setattr(conflicts, "COMMON_WORDS", most)
+        found.append({r.review_id: round(r.p_negative, 12) for r in conflicts.text_rating_conflicts(reviews).collect()})
+    assert found[0] == found[1] and len(found[0]) == 60
+
+
 def test_published_traits_fit_enough_persons(spark, scratch):
     rng = random.Random(4)
     rows = []

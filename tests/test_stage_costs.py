@@ -139,3 +139,10 @@ def test_a_larger_shuffle_gets_more_tasks_than_the_session_names(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("query", [Q.encode_categories, Q.flatten_reviews, Q.split_locale, Q.date_parts, Q.reviews_for_products])
+def test_review_responses_are_moved_once(spark, data_dir, query):
+    plan = query(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    # The exchange of whole responses by page is the only one that a plan asks for by both keys.
+    assert sum("RepartitionByExpression [queried_product_id" in line and "page_no" in line for line in plan.splitlines()) == 1

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimlens.functions.text import date_parts
 from claimlens.operators import reviews as R
 from claimlens.operators import translation as T
+from claimlens.operators import validation
 from claimlens.plans import analyses
 from claimlens.plans import pipeline as PL
 from claimlens.plans import queries as Q
@@ -146,3 +147,17 @@ def test_review_responses_are_moved_once(spark, data_dir, query):
     plan = query(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     # The exchange of whole responses by page is the only one that a plan asks for by both keys.
     assert sum("RepartitionByExpression [queried_product_id" in line and "page_no" in line for line in plan.splitlines()) == 1
+
+
+def test_a_review_is_read_once_for_all_fields_that_are_never_null(spark):
+    reviews = '{"title": "a null b"}, {"title": null, "text": null}, {"title": "x", "date": "soon"}'
+    body = '{"data": {"reviews": {"reviews": [%s]}}}' % reviews
+    rows = [("A", 0, 1, body), ("A", 1, 1, body + ", null")]
+    pages = spark.createDataFrame(rows, "queried_product_id string, page_no int, fetched_at long, body string")
+    defects = validation.review_defects(pages)
+    first = defects.where("page_no = 0").select("pos", "reason").collect()
+    assert sorted(map(tuple, first)) == [(1, validation.NULL_FIELD), (2, validation.BAD_DATE)]
+    bad = defects.where(F.col("reason") == validation.BAD_PAGE).select("page_no").collect()
+    assert [r["page_no"] for r in bad] == [1]
+    plan = defects._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(MapType") == 1

@@ -161,3 +161,18 @@ def test_a_review_is_read_once_for_all_fields_that_are_never_null(spark):
     assert [r["page_no"] for r in bad] == [1]
     plan = defects._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(MapType") == 1
+
+
+def test_a_tasks_share_of_a_large_shuffle_is_bounded(spark):
+    share, first = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    before = {k: spark.conf.get(k, None) for k in (share, first)}
+    try:
+        spark.conf.unset(share)
+        spark.conf.set(first, "false")
+        size_tasks(spark)
+        # About 40 MB, which one task would take with Spark's own bound.
+        rows = spark.range(600_000).selectExpr("id", "sha2(string(id), 256) text").repartition("id")
+        assert rows.rdd.getNumPartitions() > 1
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
